@@ -7,6 +7,9 @@ explicit zone, instants are ``TIMESTAMP``.  ``use_utc`` pins that setting.
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +44,26 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """Folder for stream checkpoints and job state: the cluster's ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required, since executors and restarts must
+    see the same files.  Only a local-mode session without it gets a fresh
+    temporary folder, which then becomes its checkpoint directory.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = tempfile.mkdtemp(prefix="gridledger-")
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def state_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Stable state folder of one job over one set of landed tables, so a rerun resumes it."""
+    digest = hashlib.sha256(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark)}/gridledger/{job}/{digest}"

@@ -37,6 +37,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path pattern for a streaming read: matches the table whether it is one file or a folder of files."""
+    return table_path(tables_dir, name) + "*"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed table and check that its required columns exist."""
     df = spark.read.parquet(table_path(tables_dir, name))
