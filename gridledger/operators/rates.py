@@ -56,7 +56,7 @@ def flatten_agreements(payloads: DataFrame) -> DataFrame:
         "site_id", agreement_id.alias("agreement_id"), "meter_point_id", "direction", "tariff_code",
         product_code(F.col("tariff_code")).alias("product_code"), "valid_from", "valid_to",
         url_without_query(F.col("endpoint")).alias("source_endpoint"), F.col("received_at").alias("ingestion_timestamp"),
-        F.col("_k").alias("agreement_index"),
+        F.col("_k").alias("agreement_index"), F.col("payload_id"),
     )
 
 
