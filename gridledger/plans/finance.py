@@ -18,6 +18,7 @@ from gridledger.operators import rates as rt
 from gridledger.operators import sites as st
 from gridledger.operators.events import union_events
 from gridledger.plans.ingest import WorkbookIngest
+from gridledger.session import materialize
 
 
 class FinancialJob:
@@ -74,7 +75,7 @@ class FinancialJob:
             "site_id", "settlement_start_utc", "settlement_end_utc", "settlement_start_local", "generation_kwh",
             "export_kwh", "self_consumed_kwh")
         priced = fin.asof_rates(slots, self.clipped)
-        return fin.value_half_hours(priced, fin.export_agreement_windows(self.active))
+        return materialize(fin.value_half_hours(priced, fin.export_agreement_windows(self.active)))
 
     @cached_property
     def agreement_events(self) -> DataFrame:

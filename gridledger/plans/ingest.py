@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from gridledger.operators import sites as st
 from gridledger.operators import workbooks as wb
 from gridledger.operators.events import union_events
 from gridledger.operators.workbooks import MEASURES
-from gridledger.session import use_utc
+from gridledger.session import materialize, use_utc
 from gridledger.sources.tables import Tables
 from gridledger.functions.text import redact_text
 
@@ -39,9 +38,10 @@ class WorkbookIngest:
     def _parsed(self):
         return wb.parse_workbooks(self.tables.report_files, self.tables.report_rows)
 
-    @property
+    @cached_property
     def readings(self) -> DataFrame:
-        return self._parsed[0]
+        """Typed readings, stored once: five downstream stages read them."""
+        return materialize(self._parsed[0])
 
     @property
     def read_errors(self) -> DataFrame:
@@ -67,7 +67,8 @@ class WorkbookIngest:
 
     @cached_property
     def canonical(self) -> DataFrame:
-        return iv.canonical_columns(self.consolidated)
+        """Canonical intervals, stored once: every metric, financial and forecast job starts here."""
+        return materialize(iv.canonical_columns(self.consolidated))
 
     @cached_property
     def metadata(self) -> DataFrame:
@@ -134,25 +135,21 @@ def write_workbook_outputs(ingest: WorkbookIngest, output_dir: str) -> dict[str,
     """Write canonical intervals (by site and month), quality report, reconciliation, metadata and summary.
 
     Every table is overwritten whole, so rerunning on the same files gives the
-    same tables.  Readings are persisted because five outputs read them.
+    same tables.  Readings are stored once because five outputs read them.
     """
     out = output_dir.rstrip("/")
     paths = {name: f"{out}/{name}" for name in
              ("intervals", "quality_report", "daily_reconciliation", "report_metadata", "ingestion_summary")}
-    readings = ingest.readings.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (ingest.canonical.withColumn("month", F.date_format("date", "yyyy-MM"))
-         .repartition("site_id", "month").sortWithinPartitions("interval_start")
-         .write.mode("overwrite").partitionBy("site_id", "month").parquet(paths["intervals"]))
-        ingest.quality_report.write.mode("overwrite").parquet(paths["quality_report"])
-        ingest.reconciliation.write.mode("overwrite").parquet(paths["daily_reconciliation"])
-        ingest.metadata.write.mode("overwrite").parquet(paths["report_metadata"])
-        spark = ingest.spark
-        canonical = read_canonical_intervals(spark, paths["intervals"])
-        events = spark.read.parquet(paths["quality_report"])
-        ingest.ingestion_summary(canonical, events).write.mode("overwrite").parquet(paths["ingestion_summary"])
-    finally:
-        readings.unpersist()
+    (ingest.canonical.withColumn("month", F.date_format("date", "yyyy-MM"))
+     .repartition("site_id", "month").sortWithinPartitions("interval_start")
+     .write.mode("overwrite").partitionBy("site_id", "month").parquet(paths["intervals"]))
+    ingest.quality_report.write.mode("overwrite").parquet(paths["quality_report"])
+    ingest.reconciliation.write.mode("overwrite").parquet(paths["daily_reconciliation"])
+    ingest.metadata.write.mode("overwrite").parquet(paths["report_metadata"])
+    spark = ingest.spark
+    canonical = read_canonical_intervals(spark, paths["intervals"])
+    events = spark.read.parquet(paths["quality_report"])
+    ingest.ingestion_summary(canonical, events).write.mode("overwrite").parquet(paths["ingestion_summary"])
     return paths
 
 

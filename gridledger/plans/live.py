@@ -19,7 +19,7 @@ from gridledger.operators import sites as st
 from gridledger.operators import telemetry as tm
 from gridledger.plans.finance import FinancialJob
 from gridledger.plans.payback import PaybackJob
-from gridledger.session import use_utc
+from gridledger.session import materialize, use_utc
 from gridledger.sources.tables import Tables
 from gridledger.streaming.sinks import read_if_exists
 
@@ -41,7 +41,8 @@ class LiveJob:
 
     @cached_property
     def observations(self) -> DataFrame:
-        return tm.normalize_telemetry(self.tables.telemetry_payloads, self.zoned_sites)
+        """Typed observations and rejections, stored once: the stored table, rejects and snapshots read them."""
+        return materialize(tm.normalize_telemetry(self.tables.telemetry_payloads, self.zoned_sites))
 
     @cached_property
     def stored(self) -> DataFrame:

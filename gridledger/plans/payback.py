@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridledger.operators import payback as pb
 from gridledger.operators import sites as st
 from gridledger.plans.finance import FinancialJob
+from gridledger.session import materialize
 
 # Default as-of month: the first month after the 2024–2025 history.
 DEFAULT_AS_OF_MONTH = "2026-01"
@@ -34,7 +35,7 @@ class PaybackJob:
 
     @cached_property
     def flows(self) -> DataFrame:
-        return pb.project_cash_flows(self.history, self.valid_sites, self.tables.capital_events)
+        return materialize(pb.project_cash_flows(self.history, self.valid_sites, self.tables.capital_events))
 
 
 def write_payback_outputs(job: PaybackJob, output_dir: str) -> dict[str, str]:

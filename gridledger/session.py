@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -55,6 +56,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = checkpoint_root(spark)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -67,3 +70,19 @@ def state_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Stable state folder of one job over one set of landed tables, so a rerun resumes it."""
     digest = hashlib.sha256(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/gridledger/{job}/{digest}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used at the fan-out points of a pipeline (typed readings, canonical
+    intervals, valued half-hours, cash flows): every downstream branch then
+    scans the stored rows, with column pruning and filter pushdown, instead of
+    re-deriving them from the raw tables, and a lost executor re-reads files
+    rather than replaying the lineage.  Unlike ``DataFrame.checkpoint``, the
+    write computes the plan exactly once.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/gridledger-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
