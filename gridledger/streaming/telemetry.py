@@ -118,7 +118,11 @@ def live_snapshot_stream_job(spark: SparkSession, tables_dir: str, state_dir: st
     run_telemetry_stream(spark, tables_dir, root, on_batch=refresh)
     snapshots = read_if_exists(spark, f"{root}/snapshots")
     if snapshots is None:
-        return spark.read.parquet(f"{root}/lifetime").limit(0)
+        # No batch ran: an empty table of the snapshot's shape.
+        empty, _ = job.snapshot("1970-01-01 00:00:00", delay_minutes, observations=stored_telemetry(spark, root),
+                                lifetime=spark.read.parquet(f"{root}/lifetime"),
+                                payback=spark.read.parquet(f"{root}/payback"))
+        return empty.limit(0)
     latest = snapshots.groupBy("site_id").agg(F.max_by(F.struct(*[c for c in snapshots.columns if c != "site_id"]),
                                                        F.struct("generated_at", "batch_id")).alias("_s"))
     return latest.select("site_id", "_s.*").drop("batch_id")
