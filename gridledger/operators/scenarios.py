@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridledger.functions.timezones import dst_kind, local_to_utc
+from gridledger.functions.timezones import dst_kind, local_to_utc, utc_to_local
 from gridledger.operators.finance import asof_rates, half_hour_floor
 
 # Tokens that make a supplier product worth comparing (dynamic, export, variable, flexible).
@@ -28,6 +28,9 @@ RELIABLE_COVERAGE = 99.0
 MIN_ANNUALISED_DAYS = 90
 # The scenario table is a small shared reference table; above this it is not broadcast.
 MAX_BROADCAST_SCENARIOS = 10_000
+# Local hours [start, end) of the midday export window, when solar export is usually highest.
+PEAK_EXPORT_START_HOUR = 11
+PEAK_EXPORT_END_HOUR = 16
 # Battery defaults when a site leaves a value NULL.
 DEFAULT_POWER_KW = 3.0
 DEFAULT_EFFICIENCY = 0.95
@@ -479,3 +482,33 @@ def monthly_scenario_costs(priced: DataFrame, standing: DataFrame, scenarios: Da
         F.when(F.col("tariff_coverage_percentage") >= RELIABLE_COVERAGE,
                _money(F.col("net_electricity_cost_gbp") - baseline_net)).alias("difference_vs_baseline_gbp"),
         "eligibility_status", "data_quality_status")
+
+
+def in_local_hours(local: Column, start_hour: int, end_hour: int) -> Column:
+    """True when the local wall-clock hour lies in ``[start_hour, end_hour)``."""
+    return (F.hour(local) >= start_hour) & (F.hour(local) < end_hour)
+
+
+def peak_export_share(measured: DataFrame, zoned_sites: DataFrame, start_hour: int = PEAK_EXPORT_START_HOUR,
+                      end_hour: int = PEAK_EXPORT_END_HOUR) -> DataFrame:
+    """Per site and UTC month: export in half-hours starting inside the local window, total export and share.
+
+    One aggregation keyed by site and month; the site zones are joined by key,
+    not broadcast, since the site table grows with the fleet.
+    """
+    if not 0 <= start_hour < end_hour <= 24:
+        raise ValueError("need 0 <= start_hour < end_hour <= 24")
+    rows = measured.join(zoned_sites.select("site_id", "timezone"), "site_id")
+    local = utc_to_local(F.col("settlement_start_utc"), F.col("timezone"))
+    inside = in_local_hours(local, start_hour, end_hour)
+    month = F.date_format(F.col("settlement_start_utc"), "yyyy-MM")
+    sums = rows.groupBy("site_id", month.alias("month")).agg(
+        F.sum(F.when(inside, F.col("grid_export_kwh")).otherwise(F.lit(0.0))).alias("peak_export_kwh"),
+        F.coalesce(F.sum("grid_export_kwh"), F.lit(0.0)).alias("total_export_kwh"),
+        F.count(F.lit(1)).alias("half_hours"))
+    return sums.select(
+        "site_id", "month", F.bround("peak_export_kwh", 6).alias("peak_export_kwh"),
+        F.bround("total_export_kwh", 6).alias("total_export_kwh"),
+        F.when(F.col("total_export_kwh") > 0,
+               F.bround(F.col("peak_export_kwh") / F.col("total_export_kwh") * 100, 4)).alias("peak_export_percentage"),
+        F.col("half_hours").cast("bigint").alias("half_hours"))

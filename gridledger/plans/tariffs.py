@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from gridledger.operators import rates as rt
 from gridledger.operators import scenarios as sc
 from gridledger.operators import sites as st
 from gridledger.plans.ingest import WorkbookIngest
+from gridledger.session import materialize
 
 # Period used by the single-period replay tables when none is given: calendar 2025 (UTC).
 DEFAULT_PERIOD = ("2025-01-01 00:00:00", "2026-01-01 00:00:00")
@@ -41,7 +41,8 @@ class TariffComparison:
 
     @cached_property
     def measured(self) -> DataFrame:
-        return sc.measured_half_hours(self.ingest.canonical, self.valid_sites)
+        """Measured half-hours, stored once: prices, periods, replay and the backtest all read them."""
+        return materialize(sc.measured_half_hours(self.ingest.canonical, self.valid_sites))
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -226,13 +227,16 @@ def tariff_comparison_job(spark: SparkSession, tables_dir: str, output_dir: str
     if output_dir is None:
         return public_comparison_summary(job)
     out = output_dir.rstrip("/")
-    measured = job.measured.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        job.comparison.select(*COMPARISON_COLUMNS).write.mode("overwrite").parquet(f"{out}/scenario_comparison")
-        job.dispatch.write.mode("overwrite").partitionBy("comparison_basis").parquet(f"{out}/battery_dispatch")
-        sc.monthly_scenario_costs(job.comparison_priced, job.comparison_standing, job.tables.tariff_scenarios) \
-            .write.mode("overwrite").parquet(f"{out}/monthly_scenario_costs")
-        public_comparison_summary(job).write.mode("overwrite").parquet(f"{out}/public_summary")
-    finally:
-        measured.unpersist()
+    job.comparison.select(*COMPARISON_COLUMNS).write.mode("overwrite").parquet(f"{out}/scenario_comparison")
+    job.dispatch.write.mode("overwrite").partitionBy("comparison_basis").parquet(f"{out}/battery_dispatch")
+    sc.monthly_scenario_costs(job.comparison_priced, job.comparison_standing, job.tables.tariff_scenarios) \
+        .write.mode("overwrite").parquet(f"{out}/monthly_scenario_costs")
+    public_comparison_summary(job).write.mode("overwrite").parquet(f"{out}/public_summary")
     return spark.read.parquet(f"{out}/public_summary")
+
+
+def peak_export_share(spark: SparkSession, tables_dir: str, start_hour: int = sc.PEAK_EXPORT_START_HOUR,
+                      end_hour: int = sc.PEAK_EXPORT_END_HOUR) -> DataFrame:
+    """Share of each site's measured export sold in the local midday window, per UTC month."""
+    job = TariffComparison(spark, tables_dir)
+    return sc.peak_export_share(job.measured, st.zoned_sites(job.tables.sites), start_hour, end_hour)
