@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 
 from gridledger.plans import energy, finance, ingest
@@ -67,3 +68,35 @@ def test_monthly_financial_summary(spark, data_root):
         assert abs(row["total_financial_benefit"] - want["benefit"]) < 1e-6
         assert abs(row["generation_kwh"] - want["generation"]) < 1e-6
         assert row["included_intervals"] == want["n"]
+
+
+def test_daily_summary_and_missing_dates(spark, canonical):
+    folder, intervals = canonical
+    days = {(r["site_id"], r["date"]): r for r in energy.daily_energy_summary(spark, folder).collect()}
+    missing = {(r["site_id"], r["date"]) for r in energy.missing_dates(spark, folder).collect()}
+    for site, rows in intervals.groupby("site_id"):
+        first, last = rows["date"].min(), rows["date"].max()
+        span = pd.date_range(first, last, freq="D").date
+        assert {d for (s, d) in days if s == site} == set(span)
+        observed = set(rows["date"])
+        assert {d for (s, d) in missing if s == site} == set(span) - observed
+        start_day = rows["interval_start"].dt.normalize()
+        inside = rows[rows["interval_end"] <= start_day + pd.Timedelta(days=1)]
+        for day, group in inside.groupby(inside["interval_start"].dt.date):
+            row = days[(site, day)]
+            assert abs(row["generation_kwh"] - group["pv_yield_kwh"].sum()) < 1e-6
+            assert abs(row["import_kwh"] - group["imported_energy_kwh"].sum()) < 1e-6
+            assert row["interval_count"] == len(group)
+
+
+def test_lifetime_summary(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    half_hours = finance.half_hour_benefit_job(spark, folder).toPandas()
+    for row in finance.lifetime_financial_summary(spark, folder).collect():
+        rows = half_hours[half_hours["site_id"] == row["site_id"]]
+        included = rows[rows["included"]]
+        assert row["confirmed_financial_benefit"] == pytest.approx(round(included["total_financial_benefit"].sum(), 2),
+                                                                   abs=0.006)
+        assert row["excluded_intervals"] == len(rows) - len(included)
+        assert row["energy_coverage_percentage"] == pytest.approx(len(included) / len(rows) * 100, abs=1e-4)
+        assert row["total_financial_benefit_status"] == ("confirmed" if len(included) else "no_supported_intervals")
