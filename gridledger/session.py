@@ -72,6 +72,39 @@ def state_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{shared_root(spark)}/gridledger/{job}/{digest}"
 
 
+# Stage folders written by this process and not yet removed.
+_stage_folders: set[str] = set()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system its path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def store_stage(df: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``df`` once as Parquet under the shared checkpoint folder; the stored rows and their folder."""
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/gridledger-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    _stage_folders.add(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete a stage folder that ``store_stage`` wrote in this process; any other path is left alone."""
+    if path in _stage_folders:
+        _stage_folders.discard(path)
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def release_stages(spark: SparkSession) -> None:
+    """Delete every stage folder of this process, once the results that read them have been written or shown."""
+    for path in list(_stage_folders):
+        remove_stage(spark, path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -80,9 +113,7 @@ def materialize(df: DataFrame) -> DataFrame:
     scans the stored rows, with column pruning and filter pushdown, instead of
     re-deriving them from the raw tables, and a lost executor re-reads files
     rather than replaying the lineage.  Unlike ``DataFrame.checkpoint``, the
-    write computes the plan exactly once.
+    write computes the plan exactly once.  ``release_stages`` removes the
+    folders when their results are no longer needed.
     """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/gridledger-stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return store_stage(df)[0]
