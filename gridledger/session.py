@@ -76,12 +76,6 @@ def state_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
 _stage_folders: set[str] = set()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists on the file system its path names."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
 def store_stage(df: DataFrame) -> tuple[DataFrame, str]:
     """Write ``df`` once as Parquet under the shared checkpoint folder; the stored rows and their folder."""
     spark = df.sparkSession
