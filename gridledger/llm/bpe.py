@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from tokenizers.models import BPE
 from gridledger.llm.tokenizers import WORDS, Remembered, TokenizerFile
 
 # Characters of text answered in one Arrow batch.
-BATCH_CHARS = 1 << 23
+BATCH_CHARS = 1 << 21
 
 
 class FragmentEncoder:
@@ -37,31 +39,49 @@ class FragmentEncoder:
         vocab, end = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
         if not end:
             raise ValueError("the tokenizer must mark word ends")
+        if len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a!")) != 2:
+            raise ValueError("the tokenizer must split words from marks")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parts["model"]["merges"]]
         self.inner, self.last = BPE(vocab, merges), BPE(vocab, merges, end_of_word_suffix=end)
         spelled = [t.removesuffix(end) for t in vocab if t not in self.special]
         self.joined = {t[i:i + 2] for t in spelled for i in range(len(t) - 1)}
-        self.ids = Remembered(lambda words: [self.encode_word(w) for w in words])
+        self.ids = Remembered(self.encode_words)
 
     def fragments(self, spelled: str) -> list[str]:
         """Cut a word, spelled with one character per byte, wherever no token can span two bytes."""
+        if self.joined.issuperset(map(add, spelled, spelled[1:])):
+            return [spelled]
         cuts = [i for i in range(1, len(spelled)) if spelled[i - 1:i + 1] not in self.joined]
         return [spelled[a:b] for a, b in zip([0, *cuts], [*cuts, len(spelled)], strict=True)]
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one stretch of text without white space."""
-        if any(s in word for s in self.special):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = []
-        for spelled, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word)):
-            *inner, last = self.fragments(spelled)
-            ids += [t.id for f in inner for t in self.inner.tokenize(f)] + [t.id for t in self.last.tokenize(last)]
-        return ids
+    def encode_piece(self, spelled: str) -> list[int]:
+        """Ids of one word as the tokenizer splits them off, fragment by fragment; only the last ends a word."""
+        *inner, last = self.fragments(spelled)
+        return [t.id for f in inner for t in self.inner.tokenize(f)] + [t.id for t in self.last.tokenize(last)]
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of stretches of text without white space, normalised and split together."""
+        whole = lambda w: self.tokenizer.encode(w, add_special_tokens=False).ids
+        text = " ".join(words)
+        if any(s in text for s in self.special):
+            plain = [w for w in words if not any(s in w for s in self.special)]
+            ids = dict(zip(plain, self.encode_words(plain), strict=True)) if plain else {}
+            return [ids[w] if w in ids else whole(w) for w in words]
+        normal = self.tokenizer.normalizer.normalize_str(text)
+        ends = list(accumulate(len(w) + 1 for w in normal.split(" ")))
+        if len(ends) != len(words):  # the normaliser made or removed white space inside a word
+            return [whole(w) for w in words]
+        found, word = [[] for _ in ends], 0
+        for spelled, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+            while start >= ends[word]:
+                word += 1
+            found[word] += self.encode_piece(spelled)
+        return found
 
     def encode(self, text: str) -> list[int]:
         words = WORDS.findall(text)
         self.ids.learn(words)
-        return [i for word in words for i in self.ids[word]]
+        return list(chain.from_iterable(map(self.ids.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
@@ -93,7 +113,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 chars += len(text)
                 if chars >= BATCH_CHARS or at == batch.num_rows:
                     offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                    flat = np.fromiter((i for own in ids for i in own), dtype=np.int32, count=offsets[-1])
+                    flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=offsets[-1])
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0)[start:at], pa.ListArray.from_arrays(offsets, flat), pa.array(decoded, pa.string())],
                         names=["doc_id", "token_ids", "decoded"])

@@ -9,6 +9,7 @@ with this tokenizer are encoded and appended to the store.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -33,10 +34,11 @@ class TokenCounter:
         else:
             from tokenizers import Tokenizer
 
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
             tokenizer = Tokenizer.from_str(file.content.decode())
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            count = lambda texts: [len(e.ids) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+            count = lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             # Byte-level splitting never joins a word with white space after it, so words count on their own.
             parts = json.loads(file.content)
             split = parts["pre_tokenizer"] or {}

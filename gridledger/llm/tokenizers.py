@@ -10,10 +10,12 @@ from typing import NamedTuple
 # White space on which every Unicode table agrees: the separators U+001C to U+001F count as other characters.
 SPACE = r"[^\S\x1c-\x1f]"
 NOT_SPACE = r"[\S\x1c-\x1f]"
-WORDS = re.compile(f"{NOT_SPACE}+")
-SPACED_WORDS = re.compile(f"{SPACE}*{NOT_SPACE}+|{SPACE}+")
+# Letters up to a mark or white space: word splitting always ends a word there, so the mark is looked up apart.
+PLAIN_WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!#$%&*),.:;?|\s]|$)"
+WORDS = re.compile(f"{PLAIN_WORD}|{NOT_SPACE}+")
+SPACED_WORDS = re.compile(f"{SPACE}*(?:{PLAIN_WORD}|{NOT_SPACE}+)|{SPACE}+")
 # Words remembered by one Python worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 
 class TokenizerFile(NamedTuple):
@@ -39,6 +41,8 @@ class Remembered(dict):
     def learn(self, words: list[str]) -> None:
         """Make sure that every word has an answer."""
         new = [w for w in set(words) if w not in self]
+        if not new:
+            return
         if len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
             new = list(set(words))
