@@ -31,12 +31,9 @@ def pseudonym(prefix: str, value: Column) -> Column:
 
 
 def plant_name(title: Column) -> Column:
-    """Plant name from a workbook title: drop 'plant report(s)' and a trailing date, then redact."""
-    collapsed = F.trim(F.regexp_replace(F.coalesce(title, F.lit("")), r"\s+", " "))
-    without_report = F.trim(F.regexp_replace(collapsed, r"(?i)plant\s*reports?", ""))
-    without_date = F.trim(F.regexp_replace(without_report, r"\d{4}[-/]\d{1,2}[-/]\d{1,2}.*$", ""))
-    name = F.when(without_date != "", without_date).otherwise(collapsed)
-    return F.when(collapsed == "", F.lit(None).cast("string")).otherwise(redact_text(name))
+    """What a workbook title says besides 'plant report' and a closing date, or all of it; redacted, NULL for no title."""
+    rest = F.trim(F.regexp_replace(title, r"(?i:plant reports?)|\d{4}-\d\d-\d\d\s*$", ""))
+    return F.when(F.trim(title) != "", redact_text(F.when(rest != "", rest).otherwise(title)))
 
 
 def url_without_query(url: Column) -> Column:

@@ -11,20 +11,12 @@ from pyspark.sql import functions as F
 
 from gridledger.operators.rates import payment_priority
 
-# Rates considered around a moment: from one day back to two days ahead.
-RATE_LOOKBACK = "INTERVAL 1 DAY"
+# How far ahead the next rate is looked for.
 RATE_LOOKAHEAD = "INTERVAL 2 DAYS"
 # A live snapshot is healthy when its data is between 30 minutes and a day old.
 MIN_FRESHNESS_MINUTES = 30
 MAX_FRESHNESS_MINUTES = 1440
-# Fields of a live snapshot and of a monthly summary that may be published.
-LIVE_SNAPSHOT_FIELDS = (
-    "generated_at", "data_as_of", "current_pv_power_kw", "current_battery_percentage", "current_battery_direction",
-    "current_battery_power_kw", "current_grid_direction", "current_grid_power_kw", "todays_generation_kwh",
-    "current_import_rate_p_per_kwh", "current_export_rate_p_per_kwh", "next_tariff_change", "next_rate_p_per_kwh",
-    "confirmed_lifetime_financial_benefit_gbp", "nominal_recovery_percentage", "discounted_recovery_percentage",
-    "simple_payback_month", "discounted_payback_month", "health_status", "freshness_minutes",
-)
+# Fields of a monthly summary that may be published.
 MONTHLY_SUMMARY_FIELDS = (
     "reporting_month", "publication_month", "lifetime_generation_kwh", "lifetime_self_consumed_energy_kwh",
     "lifetime_export_kwh", "lifetime_financial_benefit_gbp", "monthly_generation_kwh",
@@ -33,7 +25,7 @@ MONTHLY_SUMMARY_FIELDS = (
     "discounted_payback_month", "data_quality_status", "annual_summaries",
 )
 # Fields that never count as a material change of a summary.
-IMMATERIAL_FIELDS = ("generated_at", "freshness_minutes")
+IMMATERIAL_FIELDS = ("generated_at", "freshness_minutes", "reporting_month", "publication_month")
 
 
 def _ts(value) -> Column:
@@ -46,44 +38,49 @@ def active_at(agreements: DataFrame, moment) -> DataFrame:
 
 
 def current_and_next_rates(agreements: DataFrame, rates: DataFrame, now) -> DataFrame:
-    """Rate in force at ``now`` and the next scheduled one, per site and direction."""
-    m = _ts(now)
-    live = active_at(agreements, m).select("site_id", "agreement_id")
-    window = rates.join(live, ["site_id", "agreement_id"], "left_semi").filter(
-        (F.col("valid_from") >= m - F.expr(RATE_LOOKBACK)) & (F.col("valid_from") <= m + F.expr(RATE_LOOKAHEAD)))
-    covers = (F.col("valid_from") <= m) & (F.col("valid_to").isNull() | (F.col("valid_to") > m))
-    # Among rates of one start: direct debit first, then the cheapest, then the tariff code.
-    rank = F.struct(F.col("valid_from"), -payment_priority(F.col("payment_method")), -F.col("value_inc_vat"),
-                    F.col("tariff_code"))
-    current = window.filter(covers).groupBy("site_id", "direction").agg(
-        F.max_by(F.struct("tariff_code", "product_code", "value_inc_vat", "valid_from", "valid_to"), rank).alias("_c"))
-    later = window.select("site_id", "direction", F.col("valid_from").alias("_nf"), F.col("value_inc_vat").alias("_nv"),
-                          payment_priority(F.col("payment_method")).alias("_np"))
-    nxt = current.join(later, ["site_id", "direction"], "left").filter(
-        F.col("_nf").isNull() | (F.col("_nf") > F.col("_c.valid_from")))
-    first_next = F.min_by(F.struct("_nv", "_nf"), F.struct("_nf", "_np", "_nv"))
-    return nxt.groupBy("site_id", "direction", "_c").agg(first_next.alias("_n")).select(
-        "site_id", "direction", F.col("_c.tariff_code").alias("tariff_code"),
-        F.col("_c.product_code").alias("product_code"), F.col("_c.value_inc_vat").alias("current_rate_p_per_kwh"),
-        F.col("_c.valid_from").alias("current_valid_from"), F.col("_c.valid_to").alias("current_valid_to"),
-        F.col("_n._nv").alias("next_rate_p_per_kwh"), F.col("_n._nf").alias("next_valid_from"))
+    """Rate in force at ``now`` and the next one of its tariff within two days, per site and direction.
 
-
-def product_changes(agreements_by_payload: DataFrame) -> DataFrame:
+    A site without a rate in force gives no row; without a next rate the row
+    stays, with NULLs.
+    """
+    m = _ts(now)
+    tariff = ["site_id", "direction", "tariff_code"]
+    live = active_at(agreements, m).select(*tariff, "product_code").distinct()
+    offered = (rates.select(*tariff, "value_inc_vat", "valid_from", "valid_to", "payment_method").join(live, tariff)
+               .filter(F.col("value_inc_vat").isNotNull() & (F.col("valid_from") <= m + F.expr(RATE_LOOKAHEAD))))
+    # Among rates of one start: direct debit first, then the cheapest, the longest, and the tariff code.
+    ends = F.coalesce(F.unix_micros("valid_to"), F.lit(2**63 - 1))
+    choice = (payment_priority(F.col("payment_method")), F.col("value_inc_vat"), -ends, F.col("tariff_code"))
+    in_force = (F.col("valid_from") <= m) & (F.col("valid_to").isNull() | (F.col("valid_to") > m))
+    current = offered.filter(in_force).groupBy("site_id", "direction").agg(F.min_by(
+        F.struct("tariff_code", "product_code", "value_inc_vat", "valid_from", "valid_to"),
+        F.struct(-F.unix_micros("valid_from"), *choice)).alias("_c")).select("site_id", "direction", "_c.*")
+    upcoming = offered.filter(F.col("valid_from") > m).groupBy(*tariff).agg(F.min_by(
+        F.struct(F.col("value_inc_vat").alias("value"), F.col("valid_from").alias("start")), F.struct("valid_from", *choice)).alias("_n"))
+    return current.join(upcoming, tariff, "left").select(
+        *tariff, "product_code", F.col("value_inc_vat").alias("current_rate_p_per_kwh"),
+        F.col("valid_from").alias("current_valid_from"), F.col("valid_to").alias("current_valid_to"),
+        F.col("_n.value").alias("next_rate_p_per_kwh"), F.col("_n.start").alias("next_valid_from"))
+
+
+def product_changes(fetches: DataFrame, agreements_by_payload: DataFrame) -> DataFrame:
     """Per site and direction, a warning whenever the product active at a fetch differs from the previous fetch's.
 
-    ``agreements_by_payload`` holds every fetched agreement with the fetch's
-    ``payload_id`` and ``received_at``.
+    ``fetches`` lists every account payload and ``agreements_by_payload`` the
+    agreements in it.  A fetch without an active product counts as one: what
+    follows it is a first product, not a change.
     """
-    active = agreements_by_payload.filter(
-        (F.col("valid_from") <= F.col("received_at"))
-        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("received_at"))))
-    per_fetch = active.groupBy("site_id", "direction", "payload_id", "received_at").agg(
-        F.max_by("product_code", F.struct("valid_from", "agreement_id")).alias("new_product_code"))
+    active = F.when((F.col("valid_from") <= F.col("received_at"))
+                    & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("received_at"))),
+                    F.struct("valid_from", "agreement_id", "product_code"))
+    directions = F.explode(F.array(F.lit("import"), F.lit("export"))).alias("direction")
+    per_fetch = (fetches.select("site_id", "payload_id", "received_at", directions)
+                 .join(agreements_by_payload.drop("received_at"), ["site_id", "payload_id", "direction"], "left")
+                 .groupBy("site_id", "direction", "payload_id", "received_at")
+                 .agg(F.max(active)["product_code"].alias("new_product_code")))
     order = Window.partitionBy("site_id", "direction").orderBy("received_at", "payload_id")
     return (per_fetch.withColumn("previous_product_code", F.lag("new_product_code").over(order))
-            .filter(F.col("previous_product_code").isNotNull()
-                    & (F.col("previous_product_code") != F.col("new_product_code")))
+            .filter(F.col("previous_product_code") != F.col("new_product_code"))
             .select("site_id", "direction", "received_at", "previous_product_code", "new_product_code",
                     F.lit("rate_backfill_required").alias("event_type"), F.lit("warning").alias("severity")))
 
@@ -151,12 +148,6 @@ def delayed_snapshot(observations: DataFrame, rates_now: DataFrame, lifetime: Da
     return snap, failures
 
 
-def material_fingerprint(df: DataFrame, fields) -> Column:
-    """SHA-256 of the JSON of the material fields (immaterial ones left out)."""
-    material = [f for f in fields if f not in IMMATERIAL_FIELDS]
-    return F.sha2(F.to_json(F.struct(*[F.col(f) for f in material])), 256)
-
-
 def changed_fields(stored: DataFrame, new: DataFrame, key: list[str], fields) -> DataFrame:
     """Sorted names of material fields that differ from the stored row; with no stored row every field changed."""
     material = [f for f in fields if f not in IMMATERIAL_FIELDS]

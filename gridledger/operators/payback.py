@@ -147,7 +147,8 @@ def project_cash_flows(history: DataFrame, valid_sites: DataFrame, capital_event
     site = Window.partitionBy("site_id")
     first_cross = F.min(F.when(F.col("discounted_payback_reached"), F.col("cash_flow_date"))).over(site)
     first_projected = F.min(F.when(F.col("flow_type") == PROJECTED, F.col("cash_flow_date"))).over(site)
-    cut = F.greatest(first_cross, first_projected)
+    # A site that never pays back keeps its whole projection.
+    cut = F.when(first_cross.isNotNull(), F.greatest(first_cross, first_projected))
     kept = flows.withColumn("_cut", cut).filter(
         (F.col("flow_type") != PROJECTED) | F.col("_cut").isNull() | (F.col("cash_flow_date") <= F.col("_cut")))
     return _cumulative(kept.drop("_cut")).select(*CASH_FLOW_COLUMNS, "avoided_import_value", "export_income", "_tie",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.text import iso_utc_text, product_code, pseudonym, url_without_query
 from gridledger.functions.timezones import local_to_utc
+from gridledger.operators.privacy import endpoint_without_account
 
 ACCOUNT_SCHEMA = (
     "struct<properties: array<struct<electricity_meter_points: array<struct<mpan: string, is_export: boolean,"
@@ -55,7 +56,7 @@ def flatten_agreements(payloads: DataFrame) -> DataFrame:
     return rows.select(
         "site_id", agreement_id.alias("agreement_id"), "meter_point_id", "direction", "tariff_code",
         product_code(F.col("tariff_code")).alias("product_code"), "valid_from", "valid_to",
-        url_without_query(F.col("endpoint")).alias("source_endpoint"), F.col("received_at").alias("ingestion_timestamp"),
+        endpoint_without_account(url_without_query(F.col("endpoint"))).alias("source_endpoint"), F.col("received_at").alias("ingestion_timestamp"),
         F.col("_k").alias("agreement_index"), F.col("payload_id"),
     )
 
@@ -128,9 +129,10 @@ def rate_endpoint_errors(rate_pages: DataFrame) -> DataFrame:
     pages = parse_rate_pages(rate_pages)
     ok = pages.filter("ok").select("site_id", "endpoint").distinct()
     failed = pages.filter(~F.col("ok") & (F.col("rate_kind") == "standard-unit-rates"))
-    return failed.join(ok, ["site_id", "endpoint"], "left_anti").select(
-        "site_id", "direction", "tariff_code", url_without_query(F.col("endpoint")).alias("source_endpoint"),
-        "http_status").distinct()
+    # A page that failed several times is one failed page; pages of one tariff differ in their query.
+    pages = failed.join(ok, ["site_id", "endpoint"], "left_anti").groupBy("site_id", "endpoint").agg(
+        F.min("direction").alias("direction"), F.min("tariff_code").alias("tariff_code"), F.max("http_status").alias("http_status"))
+    return pages.select("site_id", "direction", "tariff_code", url_without_query(F.col("endpoint")).alias("source_endpoint"), "http_status")
 
 
 def payment_priority(method):

@@ -26,8 +26,6 @@ ACTIONABLE_STATUSES = ("eligible", "historical_only")
 # Coverage needed before a difference is trusted, and days before it is annualised.
 RELIABLE_COVERAGE = 99.0
 MIN_ANNUALISED_DAYS = 90
-# The scenario table is a small shared reference table; above this it is not broadcast.
-MAX_BROADCAST_SCENARIOS = 10_000
 # Local hours [start, end) of the midday export window, when solar export is usually highest.
 PEAK_EXPORT_START_HOUR = 11
 PEAK_EXPORT_END_HOUR = 16
@@ -77,14 +75,6 @@ def site_regions(agreements: DataFrame) -> DataFrame:
             .select("site_id", F.upper(F.substring_index("tariff_code", "-", -1)).alias("region")))
 
 
-def broadcast_scenarios(scenarios: DataFrame) -> DataFrame:
-    """The scenario table, broadcast after checking that it is the small table it should be."""
-    n = scenarios.count()
-    if n > MAX_BROADCAST_SCENARIOS:
-        raise ValueError(f"{n} scenarios exceed the broadcast bound of {MAX_BROADCAST_SCENARIOS}")
-    return F.broadcast(scenarios)
-
-
 def unit_rate_counts(scenario_rates: DataFrame) -> DataFrame:
     return scenario_rates.filter(F.col("rate_kind") == "unit").groupBy("tariff_code").agg(
         F.count(F.lit(1)).alias("n"))
@@ -93,10 +83,9 @@ def unit_rate_counts(scenario_rates: DataFrame) -> DataFrame:
 def scenario_tariff_codes(regions: DataFrame, scenarios: DataFrame, scenario_rates: DataFrame) -> DataFrame:
     """Every site with a region × every scenario, with regional tariff codes and their unit-rate counts.
 
-    The product is the output itself (one row per site and scenario); the
-    scenario side is a size-checked broadcast, so no site data moves.
+    The product is the output itself: one row per site and scenario.
     """
-    pairs = regions.join(broadcast_scenarios(scenarios), how="cross").select(
+    pairs = regions.join(scenarios, how="cross").select(
         "site_id", "scenario_name", "region",
         F.concat(F.lit("E-1R-"), F.col("import_product_code"), F.lit("-"), F.col("region")).alias("import_tariff_code"),
         F.concat(F.lit("E-1R-"), F.col("export_product_code"), F.lit("-"), F.col("region")).alias("export_tariff_code"),
@@ -285,7 +274,7 @@ def _cost_outputs(df: DataFrame, empty_status: str | None = None) -> DataFrame:
         "no_solar_cost_gbp": _money(no_solar), "financial_benefit_vs_no_solar_gbp": _money(no_solar - net),
         "tariff_coverage_percentage": F.bround(F.try_divide(F.col("_priced_rows") * 100.0, F.col("_rows")), 4),
         "data_quality_status": status,
-        "_covered_days": F.date_diff(F.to_date("_last"), F.to_date("_first")) + 1,
+        "_covered_days": F.floor((F.unix_seconds("_last") - F.unix_seconds("_first")) / 86_400) + 1,
     })
 
 
@@ -325,63 +314,40 @@ BATTERY_OUT = T.StructType([
 ])
 
 
-def _dispatch_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy battery rule over one site's priced half-hours under one scenario and period."""
-    pdf = pdf.sort_values("settlement_start_utc", kind="stable")
-    first = pdf.iloc[0]
-    usable = float(first["usable_capacity_kwh"])
-    lo = usable * float(first["minimum_soc_percent"]) / 100.0
-    hi = usable * float(first["maximum_soc_percent"]) / 100.0
-    eta_c, eta_d = float(first["eta_c"]), float(first["eta_d"])
-    grid_charging, battery_export = bool(first["grid_charging_allowed"]), bool(first["battery_export_allowed"])
-    imp_rate = pdf["import_rate_p_per_kwh"].to_numpy(float)
-    exp_rate = pdf["export_rate_p_per_kwh"].to_numpy(float)
-    cheap, high = np.percentile(imp_rate, 25), np.percentile(imp_rate, 75)
-    high_export = np.percentile(exp_rate, 75)
-    hours = ((pdf["settlement_end_utc"] - pdf["settlement_start_utc"]).dt.total_seconds() / 3600.0).to_numpy(float)
-    charge_kw, discharge_kw = pdf["charge_kw"].to_numpy(float), pdf["discharge_kw"].to_numpy(float)
-    demand_all = pdf["household_demand_kwh"].to_numpy(float)
-    gen_all = pdf["generation_kwh"].to_numpy(float)
-    n = len(pdf)
-    out = np.zeros((n, 6))
-    soc = min(max(float(first["initial_soc_kwh"]), lo), hi)
-    for i in range(n):
-        charge_limit, discharge_limit = charge_kw[i] * hours[i], discharge_kw[i] * hours[i]
-        demand, gen = demand_all[i], gen_all[i]
-        direct = min(demand, gen)
-        remaining = max(demand - direct, 0.0)
-        surplus = max(gen - direct, 0.0)
-        stored = min(surplus * eta_c, charge_limit, hi - soc)
-        soc += stored
-        moved = stored
-        export = max(surplus - stored / eta_c, 0.0)
-        grid_import, grid_charge, battery_out = 0.0, 0.0, 0.0
-        if imp_rate[i] >= high and remaining > 0:
-            drawn = min(discharge_limit, max(soc - lo, 0.0), remaining / eta_d)
-            soc -= drawn
-            moved += drawn
-            remaining -= drawn * eta_d
-        grid_import += remaining
-        if grid_charging and imp_rate[i] <= cheap and not export > 0:
-            grid_charge = min(charge_limit, hi - soc)
-            if grid_charge > 0:
-                grid_import += grid_charge / eta_c
-                soc += grid_charge
-                moved += grid_charge
-        if battery_export and exp_rate[i] >= high_export and grid_import == 0:
-            drawn = min(discharge_limit, max(soc - lo, 0.0))
-            soc -= drawn
-            moved += drawn
-            battery_out = drawn * eta_d
-            export += battery_out
-        out[i] = (grid_import, export, soc, grid_charge, battery_out, moved)
-    out = np.round(out, 6)
-    return pd.DataFrame({
-        "site_id": pdf["site_id"].to_numpy(), "scenario_name": pdf["scenario_name"].to_numpy(),
-        "comparison_basis": pdf["comparison_basis"].to_numpy(), "settlement_start_utc": pdf["settlement_start_utc"].to_numpy(),
-        "adjusted_import_kwh": out[:, 0], "adjusted_export_kwh": out[:, 1], "state_of_charge_kwh": out[:, 2],
-        "grid_charge_kwh": out[:, 3], "battery_export_kwh": out[:, 4], "throughput_kwh": out[:, 5],
-    })
+def _dispatch_group(rows: pd.DataFrame) -> pd.DataFrame:
+    """Greedy battery rule over one site's priced half-hours under one scenario and period.
+
+    Everything but the charge is known in advance, so the loop only carries the
+    charge from one half-hour to the next and notes what moved.
+    """
+    rows = rows.sort_values("settlement_start_utc", kind="stable").reset_index(drop=True)
+    terms = rows.iloc[0]
+    empty, full = (terms["usable_capacity_kwh"] * terms[c] / 100 for c in ("minimum_soc_percent", "maximum_soc_percent"))
+    into, out_of = terms["eta_c"], terms["eta_d"]
+    most_in, most_out = terms["charge_kw"] / 2, terms["discharge_kw"] / 2
+    balance = rows["generation_kwh"] - rows["household_demand_kwh"]
+    surplus, short = balance.clip(lower=0), (-balance).clip(lower=0)
+    bought_at, sold_at = rows["import_rate_p_per_kwh"], rows["export_rate_p_per_kwh"]
+    cover = (bought_at >= bought_at.quantile(0.75)) & (short > 0)
+    buy = (bought_at <= bought_at.quantile(0.25)) & bool(terms["grid_charging_allowed"])
+    sell = (sold_at >= sold_at.quantile(0.75)) & bool(terms["battery_export_allowed"])
+
+    charge, moves = float(np.clip(terms["initial_soc_kwh"], empty, full)), []
+    for extra, lack, may_cover, may_buy, may_sell in zip(surplus, short, cover, buy, sell, strict=True):
+        solar = min(extra * into, most_in, full - charge)
+        covered = min(most_out, charge - empty, lack / out_of) if may_cover else 0.0
+        charge += solar - covered
+        grid = min(most_in, full - charge) if may_buy and extra - solar / into <= 0 else 0.0
+        charge += grid
+        sold = min(most_out, charge - empty) if may_sell and grid == 0 and lack - covered * out_of <= 0 else 0.0
+        charge -= sold
+        moves.append((solar, covered, grid, sold, charge))
+    solar, covered, grid, sold, level = np.array(moves).T
+    return rows[["site_id", "scenario_name", "comparison_basis", "settlement_start_utc"]].assign(
+        adjusted_import_kwh=(short - covered * out_of).clip(lower=0) + grid / into,
+        adjusted_export_kwh=(surplus - solar / into).clip(lower=0) + sold * out_of,
+        state_of_charge_kwh=level, grid_charge_kwh=grid, battery_export_kwh=sold * out_of,
+        throughput_kwh=solar + covered + grid + sold).round(6)
 
 
 def battery_sites(valid_sites: DataFrame) -> DataFrame:
@@ -447,16 +413,18 @@ def compare_to_baseline(results: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 
 def rank_scenarios(comparison: DataFrame) -> DataFrame:
-    """Rank comparable replay results by net cost; hide unreliable differences."""
-    replay = comparison.filter(F.col("strategy") == "replay")
-    comparable = (F.col("eligibility_status") == "eligible") & (F.col("tariff_coverage_percentage") >= RELIABLE_COVERAGE)
+    """Rank comparable replay results by net cost; hide unreliable differences.
+
+    Battery results stand beside them without a rank: they rest on a rule, not on what was measured.
+    """
+    comparable = (F.col("strategy") == "replay") & (F.col("eligibility_status") == "eligible") & (F.col("tariff_coverage_percentage") >= RELIABLE_COVERAGE)
     order = Window.partitionBy("site_id", "comparison_basis", F.col("_comparable")).orderBy(
         "net_electricity_cost_gbp", "list_order", "scenario_name")
     reliable = F.col("tariff_coverage_percentage") >= RELIABLE_COVERAGE
     annual_ok = reliable & (F.col("comparison_basis") == REPRESENTATIVE) & (F.col("_covered_days") >= MIN_ANNUALISED_DAYS)
-    return (replay.withColumn("_comparable", F.coalesce(comparable, F.lit(False)))
+    return (comparison.withColumn("_comparable", F.coalesce(comparable, F.lit(False)))
             .withColumn("rank", F.when(F.col("_comparable"), F.row_number().over(order)).cast("int"))
-            .select("site_id", "comparison_basis", "scenario_name", "net_electricity_cost_gbp", "rank",
+            .select("site_id", "comparison_basis", "scenario_name", "strategy", "net_electricity_cost_gbp", "rank",
                     F.when(reliable, F.col("difference_vs_baseline_gbp")).alias("published_difference_gbp"),
                     F.when(annual_ok, F.col("annualised_difference_vs_baseline_gbp")).alias(
                         "published_annualised_difference_gbp")))

@@ -110,7 +110,7 @@ def tariff_product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = LiveJob(spark, tables_dir)
     every_fetch = rt.flatten_agreements(job.tables.account_payloads).withColumnRenamed(
         "ingestion_timestamp", "received_at")
-    return lv.product_changes(every_fetch)
+    return lv.product_changes(job.tables.account_payloads.select("site_id", "payload_id", "received_at"), every_fetch)
 
 
 def delayed_live_snapshot(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW,
@@ -142,7 +142,7 @@ def public_summary_job(spark: SparkSession, tables_dir: str, reporting_month: st
     """
     job = LiveJob(spark, tables_dir)
     month, new = _summary(job, reporting_month, today)
-    gated = lv.publication_gate(new, lv.MONTHLY_SUMMARY_FIELDS, pv.PUBLIC_SUMMARY_FORBIDDEN)
+    gated = lv.publication_gate(new, lv.MONTHLY_SUMMARY_FIELDS, pv.PRIVATE_TEXT)
     stored = read_if_exists(spark, f"{state_dir}/published") if state_dir else None
     if stored is None:
         stored = job.monthly_summary(lv.previous_month(month + "-01"), today) if state_dir is None else \

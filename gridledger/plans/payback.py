@@ -64,7 +64,8 @@ def discounted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seasonal_benefit_profile(spark: SparkSession, tables_dir: str, as_of_month: str = DEFAULT_AS_OF_MONTH) -> DataFrame:
-    return pb.seasonal_benefit_profile(PaybackJob(spark, tables_dir, as_of_month).history)
+    """Mean monthly benefit per calendar month of every site with history, whether or not its settings are valid."""
+    return pb.seasonal_benefit_profile(pb.history_before(FinancialJob(spark, tables_dir).monthly, as_of_month))
 
 
 def payback_summary(spark: SparkSession, tables_dir: str, as_of_month: str = DEFAULT_AS_OF_MONTH) -> DataFrame:

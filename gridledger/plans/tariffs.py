@@ -72,6 +72,13 @@ class TariffComparison:
     def comparison_priced(self) -> DataFrame:
         return self.priced(self.periods.select("site_id", "comparison_basis", "period_start", "period_end"))
 
+    @cached_property
+    def monthly_priced(self) -> DataFrame:
+        """The representative period with the half-hour that ends it, which belongs to its last month."""
+        closed = F.col("period_end") + F.expr("INTERVAL 0.000001 SECONDS")
+        return self.priced(self.periods.filter(F.col("comparison_basis") == sc.REPRESENTATIVE).select(
+            "site_id", "comparison_basis", "period_start", closed.alias("period_end")))
+
     @cached_property
     def comparison_standing(self) -> DataFrame:
         return self.standing(self.periods.select("site_id", "comparison_basis", "period_start", "period_end"))
@@ -162,7 +169,7 @@ def comparison_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_scenario_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = TariffComparison(spark, tables_dir)
-    return sc.monthly_scenario_costs(job.comparison_priced, job.comparison_standing, job.tables.tariff_scenarios)
+    return sc.monthly_scenario_costs(job.monthly_priced, job.comparison_standing, job.tables.tariff_scenarios)
 
 
 def battery_dispatch_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,24 +205,22 @@ def scenario_cost_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scenario_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sc.rank_scenarios(TariffComparison(spark, tables_dir).comparison)
+    return sc.rank_scenarios(TariffComparison(spark, tables_dir).comparison).filter("strategy = 'replay'").drop("strategy")
 
 
-def public_comparison_summary(job: TariffComparison, forbidden_terms=None) -> DataFrame:
-    """Ranked, gated per-site summary; rows carrying a forbidden term are held back."""
+def public_comparison_summary(job: TariffComparison) -> DataFrame:
+    """Per-site summary of every scenario and strategy; rows with private text are marked as not publishable."""
     from gridledger.operators import privacy as pv
 
-    ranked = sc.rank_scenarios(job.comparison)
+    keys = ["site_id", "comparison_basis", "scenario_name", "strategy"]
     periods = job.periods.select("site_id", "comparison_basis", "start_month", "end_month",
                                  "energy_coverage_percentage")
-    names = F.broadcast(job.tables.tariff_scenarios.select("scenario_name", "display_name", "eligibility_status"))
-    coverage = job.comparison.filter(F.col("strategy") == "replay").select(
-        "site_id", "comparison_basis", "scenario_name", F.col("tariff_coverage_percentage").alias("coverage_percentage"))
-    summary = (ranked.join(coverage, ["site_id", "comparison_basis", "scenario_name"])
+    names = job.tables.tariff_scenarios.select("scenario_name", "display_name", "eligibility_status")
+    coverage = job.comparison.select(*keys, F.col("tariff_coverage_percentage").alias("coverage_percentage"))
+    summary = (sc.rank_scenarios(job.comparison).join(coverage, keys)
                .join(names, "scenario_name", "left").join(periods, ["site_id", "comparison_basis"], "left")
                .withColumnRenamed("scenario_name", "scenario_id"))
-    terms = pv.TARIFF_SUMMARY_FORBIDDEN if forbidden_terms is None else forbidden_terms
-    return pv.flag_forbidden(summary, terms, include_keys=True).filter(F.size("violations") == 0).drop("violations")
+    return pv.flag_forbidden(summary, pv.PRIVATE_TEXT).withColumn("publishable", F.size("violations") == 0)
 
 
 def tariff_comparison_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -229,7 +234,7 @@ def tariff_comparison_job(spark: SparkSession, tables_dir: str, output_dir: str
     out = output_dir.rstrip("/")
     job.comparison.select(*COMPARISON_COLUMNS).write.mode("overwrite").parquet(f"{out}/scenario_comparison")
     job.dispatch.write.mode("overwrite").partitionBy("comparison_basis").parquet(f"{out}/battery_dispatch")
-    sc.monthly_scenario_costs(job.comparison_priced, job.comparison_standing, job.tables.tariff_scenarios) \
+    sc.monthly_scenario_costs(job.monthly_priced, job.comparison_standing, job.tables.tariff_scenarios) \
         .write.mode("overwrite").parquet(f"{out}/monthly_scenario_costs")
     public_comparison_summary(job).write.mode("overwrite").parquet(f"{out}/public_summary")
     return spark.read.parquet(f"{out}/public_summary")

@@ -66,13 +66,13 @@ STANDARD_HEADER = ["No.", "Update time", "Daily PV Yield(kWh)", "Daily inverter
 
 def site_row(site_id: int, timezone: str = "Europe/London", **overrides) -> dict:
     """A valid site with a battery; the values are made up for the tests."""
-    row = dict(site_id=site_id, site_name=f"Test House {site_id}", public_region="H", timezone=timezone,
-               panel_count=16, panel_rating_kw=0.4, installed_capacity_kwp=6.4, azimuth_deg=180.0,
-               roof_pitch_deg=35.0, nominal_capacity_kwh=6.0, usable_capacity_kwh=6.0, minimum_soc_percent=10.0,
-               maximum_soc_percent=100.0, initial_soc_kwh=3.0, charge_power_limit_kw=3.0,
-               discharge_power_limit_kw=3.0, charge_efficiency=0.95, discharge_efficiency=0.95,
-               grid_charging_allowed=True, battery_export_allowed=False, installation_cost_gbp=13000.0,
-               installation_date=dt.date(2023, 1, 24), discount_rate_annual=0.05)
+    row = dict(site_id=site_id, site_name=f"Made-up Roof {site_id}", public_region="C", timezone=timezone,
+               panel_count=20, panel_rating_kw=0.25, installed_capacity_kwp=5.0, azimuth_deg=210.0,
+               roof_pitch_deg=25.0, nominal_capacity_kwh=10.0, usable_capacity_kwh=8.0, minimum_soc_percent=25.0,
+               maximum_soc_percent=75.0, initial_soc_kwh=4.0, charge_power_limit_kw=2.0,
+               discharge_power_limit_kw=4.0, charge_efficiency=0.8, discharge_efficiency=0.5,
+               grid_charging_allowed=True, battery_export_allowed=False, installation_cost_gbp=1000.0,
+               installation_date=dt.date(2020, 6, 15), discount_rate_annual=0.1)
     row.update(overrides)
     return row
 

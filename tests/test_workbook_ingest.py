@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from gridledger.plans import ingest
 from tests.conftest import FILE_SCHEMA, ROW_SCHEMA, SITE_SCHEMA, site_row, workbook, write_tables
 
-DAY_ONE = [
-    ("2026-01-01 00:00:00", 0, 0, 0, 0, 0),
-    ("2026-01-01 00:05:00", 0.5, 0.4, 0.1, 0.3, 0.2),
-    ("2026-01-01 00:10:00", 0.8, 0.7, 0.2, 0.5, 0.3),
-    ("2026-01-02 00:00:00", 0, 0, 0, 0, 0),
-    ("2026-01-02 00:05:00", 0.1, 0.1, 0, 0.2, 0.1),
+# Made-up readings of two short days: three intervals on the first, one on the second.
+TWO_DAYS = [
+    ("2025-03-08 00:00:00", 0, 0, 0, 0, 0),
+    ("2025-03-08 00:05:00", 0.2, 0.3, 0, 0.6, 0.4),
+    ("2025-03-08 00:10:00", 0.6, 0.5, 0.1, 0.9, 0.7),
+    ("2025-03-08 00:15:00", 1.3, 1.1, 0.4, 1.0, 0.7),
+    ("2025-03-09 00:00:00", 0, 0, 0, 0, 0),
+    ("2025-03-09 00:05:00", 0.7, 0.6, 0.3, 0.4, 0),
 ]
 
 
@@ -25,13 +27,13 @@ def _folder(table_folder, files_and_rows, sites):
 
 def test_differencing_reconciles_each_day(spark, table_folder):
     # A second site with its own counters must not leak into the first.
-    folder = _folder(table_folder, [workbook(1, "a.xlsx", DAY_ONE),
-                                    workbook(2, "b.xlsx", [("2026-01-01 00:05:00", 9, 9, 9, 9, 9)])],
+    folder = _folder(table_folder, [workbook(1, "a.xlsx", TWO_DAYS),
+                                    workbook(2, "b.xlsx", [("2025-03-08 00:05:00", 7, 7, 7, 7, 7)])],
                      [site_row(1), site_row(2)])
     canonical = ingest.workbook_intervals_job(spark, folder).filter("site_id = 1")
-    assert canonical.count() == 3
+    assert canonical.count() == 4
     pv = canonical.agg(F.round(F.sum("pv_yield_kwh"), 6)).first()[0]
-    assert pv == 0.9
+    assert pv == 2.0  # 1.3 on the first day and 0.7 on the second
     events = ingest.counter_events(spark, folder).filter("site_id = 1")
     by_type = {r["event_type"]: 0 for r in events.collect()}
     for r in events.collect():
@@ -39,19 +41,20 @@ def test_differencing_reconciles_each_day(spark, table_folder):
     assert by_type["midnight_reset"] == 10
     assert by_type["zero_duration_daily_baseline"] == 2
     recon = ingest.daily_counter_reconciliation(spark, folder).filter("site_id = 1")
-    assert recon.count() > 0
+    assert recon.count() == 10  # two days of five counters
 
 
 def test_repeat_and_rollback(spark, table_folder):
-    rows = [("2026-01-01 00:00:00", 0, 0, 0, 0, 0), ("2026-01-01 00:05:00", 1.0, 1.0, 0, 0, 0),
-            ("2026-01-01 00:05:00", 1.0, 1.0, 0, 0, 0), ("2026-01-01 00:10:00", 0.9, 1.1, 0, 0, 0)]
+    # Made up: 07:00 is logged twice, and then the generation counter falls while the inverter's rises by 0.5.
+    rows = [("2025-03-08 06:55:00", 2.4, 2.2, 0.3, 1.9, 1.1), ("2025-03-08 07:00:00", 2.6, 2.4, 0.3, 2.0, 1.1),
+            ("2025-03-08 07:00:00", 2.6, 2.4, 0.3, 2.0, 1.1), ("2025-03-08 07:05:00", 2.5, 2.9, 0.4, 2.2, 1.2)]
     folder = _folder(table_folder, [workbook(1, "a.xlsx", rows)], [site_row(1)])
     assert ingest.duplicate_readings(spark, folder).count() == 1
     intervals = ingest.counter_intervals(spark, folder).orderBy("interval_start").collect()
     last = intervals[-1]
     assert last["pv_yield_kwh"] is None
     assert "pv_yield_kwh:counter_rollback" in last["quality_flags"]
-    assert abs(last["inverter_output_kwh"] - 0.1) < 1e-9
+    assert abs(last["inverter_output_kwh"] - 0.5) < 1e-9
 
 
 def test_missing_slot_between_readings(spark, table_folder):
@@ -61,8 +64,8 @@ def test_missing_slot_between_readings(spark, table_folder):
 
 
 def test_overlapping_files_consolidate(spark, table_folder):
-    one = workbook(1, "2026/a.xlsx", DAY_ONE[:3], sha="a" * 64)
-    two = workbook(1, "copy/a.xlsx", DAY_ONE[:3], sha="a" * 64)
+    one = workbook(1, "2026/a.xlsx", TWO_DAYS[:3], sha="a" * 64)
+    two = workbook(1, "copy/a.xlsx", TWO_DAYS[:3], sha="a" * 64)
     folder = _folder(table_folder, [one, two], [site_row(1)])
     canonical = ingest.workbook_intervals_job(spark, folder).collect()
     assert len(canonical) == 2
@@ -100,11 +103,11 @@ def test_blank_header_and_odd_rows(spark, table_folder):
 
 
 def test_rerun_gives_same_tables(spark, table_folder, tmp_path):
-    folder = _folder(table_folder, [workbook(1, "a.xlsx", DAY_ONE)], [site_row(1)])
+    folder = _folder(table_folder, [workbook(1, "a.xlsx", TWO_DAYS)], [site_row(1)])
     first = ingest.workbook_intervals_job(spark, folder, output_dir=str(tmp_path / "out"))
     before = sorted(map(tuple, first.drop("quality_flags", "source_filenames", "source_file_hashes").collect()))
     again = ingest.workbook_intervals_job(spark, folder, output_dir=str(tmp_path / "out"))
     after = sorted(map(tuple, again.drop("quality_flags", "source_filenames", "source_file_hashes").collect()))
     assert before == after
     summary = spark.read.parquet(str(tmp_path / "out" / "ingestion_summary")).collect()
-    assert summary[0]["canonical_intervals"] == 3
+    assert summary[0]["canonical_intervals"] == 4
