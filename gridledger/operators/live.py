@@ -43,22 +43,27 @@ def current_and_next_rates(agreements: DataFrame, rates: DataFrame, now) -> Data
     A site without a rate in force gives no row; without a next rate the row
     stays, with NULLs.
     """
-    m = _ts(now)
+    return rates_at_moments(agreements.withColumn("moment", _ts(now)), rates).drop("moment")
+
+
+def rates_at_moments(agreements: DataFrame, rates: DataFrame) -> DataFrame:
+    """``current_and_next_rates`` at the ``moment`` that each site's ``agreements`` carry."""
+    m = F.col("moment")
     tariff = ["site_id", "direction", "tariff_code"]
-    live = active_at(agreements, m).select(*tariff, "product_code").distinct()
+    live = active_at(agreements, m).select(*tariff, "product_code", "moment").distinct()
     offered = (rates.select(*tariff, "value_inc_vat", "valid_from", "valid_to", "payment_method").join(live, tariff)
                .filter(F.col("value_inc_vat").isNotNull() & (F.col("valid_from") <= m + F.expr(RATE_LOOKAHEAD))))
     # Among rates of one start: direct debit first, then the cheapest, the longest, and the tariff code.
     ends = F.coalesce(F.unix_micros("valid_to"), F.lit(2**63 - 1))
     choice = (payment_priority(F.col("payment_method")), F.col("value_inc_vat"), -ends, F.col("tariff_code"))
     in_force = (F.col("valid_from") <= m) & (F.col("valid_to").isNull() | (F.col("valid_to") > m))
-    current = offered.filter(in_force).groupBy("site_id", "direction").agg(F.min_by(
+    current = offered.filter(in_force).groupBy("site_id", "direction", "moment").agg(F.min_by(
         F.struct("tariff_code", "product_code", "value_inc_vat", "valid_from", "valid_to"),
-        F.struct(-F.unix_micros("valid_from"), *choice)).alias("_c")).select("site_id", "direction", "_c.*")
+        F.struct(-F.unix_micros("valid_from"), *choice)).alias("_c")).select("site_id", "direction", "moment", "_c.*")
     upcoming = offered.filter(F.col("valid_from") > m).groupBy(*tariff).agg(F.min_by(
         F.struct(F.col("value_inc_vat").alias("value"), F.col("valid_from").alias("start")), F.struct("valid_from", *choice)).alias("_n"))
     return current.join(upcoming, tariff, "left").select(
-        *tariff, "product_code", F.col("value_inc_vat").alias("current_rate_p_per_kwh"),
+        "site_id", "direction", "moment", "tariff_code", "product_code", F.col("value_inc_vat").alias("current_rate_p_per_kwh"),
         F.col("valid_from").alias("current_valid_from"), F.col("valid_to").alias("current_valid_to"),
         F.col("_n.value").alias("next_rate_p_per_kwh"), F.col("_n.start").alias("next_valid_from"))
 

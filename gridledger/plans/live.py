@@ -105,6 +105,12 @@ def current_and_next_rates(spark: SparkSession, tables_dir: str, now: str = DEFA
     return LiveJob(spark, tables_dir).rates_at(now)
 
 
+def current_and_next_rates_default_moment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates in force and next ones at each site's own moment: when its account was last fetched."""
+    job = LiveJob(spark, tables_dir)
+    return lv.rates_at_moments(job.agreements.withColumnRenamed("ingestion_timestamp", "moment"), job.rates)
+
+
 def tariff_product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate backfill warnings when a fetch shows another active product than the previous fetch."""
     job = LiveJob(spark, tables_dir)
