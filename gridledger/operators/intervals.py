@@ -142,40 +142,37 @@ def overlap_events(consolidated: DataFrame) -> DataFrame:
     return to_events(members, OVERLAP_FLAG, "warning", source_filename="@source_filename", event_time="@interval_end")
 
 
-def long_form_intervals(readings: DataFrame) -> DataFrame:
-    """Long-form variant: one row per (file, interval, measure) with its own rules.
-
-    Values are unpivoted first; within (file, measure) in time order a repeated
-    timestamp is skipped as 'duplicate_timestamp', a day change where the value
-    does not exceed the previous one is a 'midnight_reset' that starts from
-    zero, a difference below -1e-9 is dropped as 'negative_difference', and
-    NULL or zero first readings give no row.  Values have 6 dp.
+def long_form_intervals(deduped: DataFrame) -> DataFrame:
+    """One row per (file, interval, measure) with what the measure gained and the day's total.
+
+    Days stand alone: a day's first reading runs from midnight and gains its
+    full value, or nothing at midnight itself.  Later readings gain their
+    difference from the reading just before.  A fall or a NULL on either side
+    gives no row, and neither is bridged by the next reading.
     """
-    long = readings.filter(F.col("timestamp").isNotNull()).unpivot(
-        ["site_id", "source_filename", "source_file_hash", "row_number", "timestamp"],
-        list(MEASURES), "measure", "reading",
-    ).filter(F.col("reading").isNotNull())
-    order = Window.partitionBy("source_filename", "measure").orderBy("timestamp", "row_number")
-    prev_time = F.lag("timestamp").over(order)
-    prev_value = F.lag("reading").over(order)
-    long = long.withColumn("_prev_time", prev_time).withColumn("_prev_value", prev_value)
-    day_change = F.col("_prev_time").isNotNull() & (F.to_date("_prev_time") != F.to_date("timestamp"))
-    long = long.withColumn(
-        "rule",
-        F.when(F.col("_prev_time").isNull(), F.lit("first_reading"))
-        .when(F.col("_prev_time") == F.col("timestamp"), F.lit("duplicate_timestamp"))
-        .when(day_change & (F.col("reading") <= F.col("_prev_value")), F.lit("midnight_reset"))
-        .when(F.col("reading") - F.col("_prev_value") < -1e-9, F.lit("negative_difference"))
-        .otherwise(F.lit("difference")),
-    )
-    value = (
-        F.when(F.col("rule") == "first_reading", F.col("reading"))
-        .when(F.col("rule") == "midnight_reset", F.col("reading"))
-        .when(F.col("rule") == "difference", F.col("reading") - F.col("_prev_value"))
-    )
-    start = F.when(F.col("rule") == "first_reading", F.col("timestamp")).otherwise(F.col("_prev_time"))
-    return long.select(
-        "site_id", "source_filename", "source_file_hash", "measure",
-        start.alias("interval_start"), F.col("timestamp").alias("interval_end"),
-        F.bround(value, 6).alias("kwh"), "rule",
-    ).filter(F.col("kwh").isNotNull() & ~((F.col("rule") == "first_reading") & (F.col("kwh") == 0)))
+    day = Window.partitionBy("source_filename", "date")
+    in_order = day.orderBy("timestamp")
+    midnight, before = F.col("date").cast("timestamp_ntz"), F.lag("timestamp").over(in_order)
+    gain = lambda m: F.when(before.isNull(), F.when(F.col("timestamp") > midnight, F.col(m))).when(
+        F.col(m) >= F.lag(m).over(in_order), F.col(m) - F.lag(m).over(in_order))
+    gains = deduped.withColumn("date", F.to_date("timestamp")).select(
+        "site_id", "source_filename", "source_file_hash", "date", F.coalesce(before, midnight).alias("interval_start"),
+        F.col("timestamp").alias("interval_end"), *[gain(m).alias(m) for m in MEASURES])
+    totals = gains.select("*", *[F.sum(m).over(day).alias(f"_day_{m}") for m in MEASURES])
+    rows = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.bround(m, 6).alias("kwh"),
+                                       F.bround(f"_day_{m}", 6).alias("day_total_kwh")) for m in MEASURES]))
+    return totals.select("site_id", "source_filename", "source_file_hash", "date", "interval_start", "interval_end", rows).filter(
+        "kwh IS NOT NULL")
+
+
+def long_form_daily_totals(deduped: DataFrame, readings: DataFrame) -> DataFrame:
+    """Daily totals of the long-form intervals against the last reading of each (file, date, measure), repeats included."""
+    key = ["site_id", "source_filename", "date", "measure"]
+    totals = long_form_intervals(deduped).groupBy(*key).agg(F.first("day_total_kwh").alias("_total"))
+    last = lambda m: F.struct(F.lit(m).alias("measure"), F.max_by(m, F.when(F.col(m).isNotNull(), F.col("row_number"))).alias("final"))
+    finals = (readings.filter(F.col("timestamp").isNotNull()).groupBy("site_id", "source_filename", F.to_date("timestamp").alias("date"))
+              .agg(F.array(*[last(m) for m in MEASURES]).alias("_m")).select(*key[:3], F.inline("_m")).filter("final IS NOT NULL"))
+    difference = F.bround(F.col("reconstructed_kwh") - F.col("final_cumulative_kwh"), 6)
+    return finals.join(totals, key, "left").select(
+        *key, F.coalesce("_total", F.lit(0.0)).alias("reconstructed_kwh"), F.bround("final", 6).alias("final_cumulative_kwh")
+    ).withColumn("difference_kwh", difference).withColumn("matches", F.abs("difference_kwh") <= 0.001)

@@ -46,26 +46,76 @@ def current_and_next_rates(agreements: DataFrame, rates: DataFrame, now) -> Data
     return rates_at_moments(agreements.withColumn("moment", _ts(now)), rates).drop("moment")
 
 
-def rates_at_moments(agreements: DataFrame, rates: DataFrame) -> DataFrame:
-    """``current_and_next_rates`` at the ``moment`` that each site's ``agreements`` carry."""
-    m = F.col("moment")
+def tariff_rates_at(agreements: DataFrame, rates: DataFrame) -> DataFrame:
+    """Current and next rate of every tariff in force at the ``moment`` that its agreement row carries.
+
+    Moments and rates meet on the days that both touch, so many moments of one
+    tariff don't each read its whole price history.  ``choice`` orders the
+    current rates of one site: the smallest is the one that applies.
+    """
+    m, ahead, day = F.col("moment"), F.expr(RATE_LOOKAHEAD), F.expr("INTERVAL 1 DAY")
     tariff = ["site_id", "direction", "tariff_code"]
     live = active_at(agreements, m).select(*tariff, "product_code", "moment").distinct()
-    offered = (rates.select(*tariff, "value_inc_vat", "valid_from", "valid_to", "payment_method").join(live, tariff)
-               .filter(F.col("value_inc_vat").isNotNull() & (F.col("valid_from") <= m + F.expr(RATE_LOOKAHEAD))))
+    asked = live.groupBy(*tariff).agg(F.min("moment").alias("_first"), F.max("moment").alias("_last"))
+    opens = F.greatest(F.col("valid_from") - ahead, F.col("_first"))
+    closes = F.least(F.coalesce("valid_to", "_last"), F.col("_last"))
+    offered = (rates.filter(F.col("value_inc_vat").isNotNull()).select(*tariff, "value_inc_vat", "valid_from", "valid_to", "payment_method")
+               .distinct().join(asked, tariff).filter(opens <= closes)
+               .withColumn("_day", F.explode(F.sequence(F.to_date(opens), F.to_date(closes), day)))
+               .join(live.withColumn("_day", F.to_date("moment")), [*tariff, "_day"]))
     # Among rates of one start: direct debit first, then the cheapest, the longest, and the tariff code.
     ends = F.coalesce(F.unix_micros("valid_to"), F.lit(2**63 - 1))
     choice = (payment_priority(F.col("payment_method")), F.col("value_inc_vat"), -ends, F.col("tariff_code"))
     in_force = (F.col("valid_from") <= m) & (F.col("valid_to").isNull() | (F.col("valid_to") > m))
-    current = offered.filter(in_force).groupBy("site_id", "direction", "moment").agg(F.min_by(
-        F.struct("tariff_code", "product_code", "value_inc_vat", "valid_from", "valid_to"),
-        F.struct(-F.unix_micros("valid_from"), *choice)).alias("_c")).select("site_id", "direction", "moment", "_c.*")
-    upcoming = offered.filter(F.col("valid_from") > m).groupBy(*tariff).agg(F.min_by(
-        F.struct(F.col("value_inc_vat").alias("value"), F.col("valid_from").alias("start")), F.struct("valid_from", *choice)).alias("_n"))
-    return current.join(upcoming, tariff, "left").select(
-        "site_id", "direction", "moment", "tariff_code", "product_code", F.col("value_inc_vat").alias("current_rate_p_per_kwh"),
-        F.col("valid_from").alias("current_valid_from"), F.col("valid_to").alias("current_valid_to"),
-        F.col("_n.value").alias("next_rate_p_per_kwh"), F.col("_n.start").alias("next_valid_from"))
+    upcoming = (F.col("valid_from") > m) & (F.col("valid_from") <= m + ahead)
+    latest = F.struct((-F.unix_micros("valid_from")).alias("a"), *[c.alias(f"b{i}") for i, c in enumerate(choice)])
+    earliest = F.struct(F.col("valid_from").alias("a"), *[c.alias(f"b{i}") for i, c in enumerate(choice)])
+    rate = F.struct("value_inc_vat", "valid_from", "valid_to")
+    found = offered.groupBy(*tariff, "product_code", "moment").agg(
+        F.min_by(rate, F.when(in_force, latest)).alias("_c"), F.min(F.when(in_force, latest)).alias("choice"),
+        F.min_by(rate, F.when(upcoming, earliest)).alias("_n"))
+    return found.filter(F.col("choice").isNotNull()).select(
+        "site_id", "direction", "moment", "tariff_code", "product_code", F.col("_c.value_inc_vat").alias("current_rate_p_per_kwh"),
+        F.col("_c.valid_from").alias("current_valid_from"), F.col("_c.valid_to").alias("current_valid_to"),
+        F.col("_n.value_inc_vat").alias("next_rate_p_per_kwh"), F.col("_n.valid_from").alias("next_valid_from"), "choice")
+
+
+def rates_at_moments(agreements: DataFrame, rates: DataFrame) -> DataFrame:
+    """``current_and_next_rates`` at the ``moment`` that each site's ``agreements`` carry."""
+    found = tariff_rates_at(agreements, rates)
+    columns = [c for c in found.columns if c not in ("site_id", "direction", "moment", "choice")]
+    return found.groupBy("site_id", "direction", "moment").agg(F.min_by(F.struct(*columns), "choice").alias("_r")).select(
+        "site_id", "direction", "moment", "_r.*")
+
+
+def mark_latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """Flag one snapshot per site and direction: the last refresh, then the latest rate, then the smallest tariff code."""
+    newest = Window.partitionBy("site_id", "direction").orderBy(F.desc("captured_at"), F.desc("current_valid_from"), "tariff_code")
+    return snapshots.withColumn("is_latest", F.row_number().over(newest) == 1)
+
+
+def snapshot_gate(sites: DataFrame, latest: DataFrame, snapshots: DataFrame, lifetime: DataFrame, payback: DataFrame, now) -> DataFrame:
+    """Whether each site's delayed snapshot may be released at ``now``, with every reason why not.
+
+    ``latest`` is each site's newest observation at the delayed moment and
+    ``snapshots`` the tariff snapshots on record.
+    """
+    now = _ts(now)
+    known = snapshots.filter(F.col("captured_at") <= now).groupBy("site_id").agg(
+        F.bool_or(F.col("direction") == "import").alias("_import"), F.bool_or(F.col("direction") == "export").alias("_export"))
+    rows = (sites.select("site_id").join(latest.select("site_id", F.col("observation_timestamp").alias("data_as_of")), "site_id", "left")
+            .join(known, "site_id", "left")
+            .join(lifetime.select("site_id", F.lit(True).alias("_lifetime")), "site_id", "left")
+            .join(payback.select("site_id", F.lit(True).alias("_payback")), "site_id", "left")
+            .withColumn("freshness_minutes", F.floor((F.unix_micros(now) - F.unix_micros("data_as_of")) / 60_000_000).cast("bigint")))
+    absent = lambda c: ~F.coalesce(F.col(c), F.lit(False))
+    reasons = {
+        "freshness_out_of_range": ~F.col("freshness_minutes").between(MIN_FRESHNESS_MINUTES, MAX_FRESHNESS_MINUTES),
+        "missing_export_rate": absent("_export"), "missing_financial_summary": absent("_lifetime"), "missing_import_rate": absent("_import"),
+        "missing_observation": F.col("data_as_of").isNull(), "missing_payback_summary": absent("_payback")}
+    held = F.array_sort(F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in reasons.items()])))
+    return rows.select("site_id", "data_as_of", "freshness_minutes", held.alias("hold_reasons")).withColumn(
+        "releasable", F.size("hold_reasons") == 0)
 
 
 def product_changes(fetches: DataFrame, agreements_by_payload: DataFrame) -> DataFrame:

@@ -46,9 +46,9 @@ def _discount(df: DataFrame) -> DataFrame:
     })
 
 
-def history_before(monthly: DataFrame, as_of_month: str) -> DataFrame:
-    """Monthly summary rows of months before ``as_of_month`` ('yyyy-MM')."""
-    return monthly.filter(F.col("period") < F.lit(as_of_month))
+def history_before(monthly: DataFrame, as_of_month: str | None) -> DataFrame:
+    """Monthly summary rows of months before ``as_of_month`` ('yyyy-MM'), or all of them."""
+    return monthly if as_of_month is None else monthly.filter(F.col("period") < F.lit(as_of_month))
 
 
 def discounted_history(monthly: DataFrame, valid_sites: DataFrame) -> DataFrame:

@@ -88,17 +88,11 @@ def parse_rate_pages(rate_pages: DataFrame) -> DataFrame:
     return parsed.withColumn("ok", (F.col("http_status") == 200) & F.col("_body.results").isNotNull())
 
 
-def unit_rates(rate_pages: DataFrame, active: DataFrame) -> DataFrame:
-    """One row per distinct rate of successful pages for active agreements, linked to an agreement.
-
-    A rate links to the agreement of the same (site, tariff, direction) whose
-    validity contains its start, else to the latest-starting one.
-    """
+def published_rates(rate_pages: DataFrame) -> DataFrame:
+    """Every rate with a start on a successfully fetched page; pages fetched twice repeat their rates."""
     pages = parse_rate_pages(rate_pages).filter("ok")
-    keys = active.select("site_id", "tariff_code", "direction").distinct()
-    pages = pages.join(keys, ["site_id", "tariff_code", "direction"], "left_semi")
     kind = F.create_map(*[x for k, v in RATE_TYPES.items() for x in (F.lit(k), F.lit(v))])
-    rates = pages.select(
+    return pages.select(
         "site_id", "direction", "tariff_code", kind[F.col("rate_kind")].alias("rate_type"),
         url_without_query(F.col("endpoint")).alias("source_endpoint"), F.col("received_at").alias("ingestion_timestamp"),
         F.explode("_body.results").alias("_r"),
@@ -107,6 +101,16 @@ def unit_rates(rate_pages: DataFrame, active: DataFrame) -> DataFrame:
         F.col("_r.value_inc_vat").alias("value_inc_vat"), iso_instant(F.col("_r.valid_from")).alias("valid_from"),
         iso_instant(F.col("_r.valid_to")).alias("valid_to"), F.col("_r.payment_method").alias("payment_method"),
     ).filter(F.col("valid_from").isNotNull())
+
+
+def unit_rates(rate_pages: DataFrame, active: DataFrame) -> DataFrame:
+    """One row per distinct rate of successful pages for active agreements, linked to an agreement.
+
+    A rate links to the agreement of the same (site, tariff, direction) whose
+    validity contains its start, else to the latest-starting one.
+    """
+    keys = active.select("site_id", "tariff_code", "direction").distinct()
+    rates = published_rates(rate_pages.join(keys, ["site_id", "tariff_code", "direction"], "left_semi"))
     key = ["site_id", "tariff_code", "rate_type", "valid_from", "valid_to", "payment_method", "value_inc_vat"]
     rates = rates.groupBy(*key).agg(
         F.first("direction").alias("direction"), F.min("source_endpoint").alias("source_endpoint"),
@@ -208,3 +212,31 @@ def clip_rates_to_agreements(selected: DataFrame, active: DataFrame) -> DataFram
     no_agreements = selected.join(active.select("site_id", "direction").distinct(), ["site_id", "direction"], "left_anti")
     return clipped.unionByName(no_agreements.select(
         "site_id", "agreement_id", "direction", "tariff_code", "value_inc_vat", "valid_from", "valid_to"))
+
+
+def missing_rate_spans(active: DataFrame, periods: DataFrame, rates: DataFrame) -> DataFrame:
+    """Longest stretches of measured time that an agreement covers and no rate of its tariff does.
+
+    Starts and ends of agreements and of rates are counted along each tariff's
+    time line.  A stretch opens where agreements hold without a rate and closes
+    where that ends, so neither overlaps nor repeats matter.
+    """
+    tariff = ["site_id", "direction", "tariff_code"]
+    measured = active.join(periods, "site_id")
+    needed = measured.select(*tariff, F.greatest("valid_from", "period_start").alias("start"),
+                             F.least(F.coalesce("valid_to", "period_end"), "period_end").alias("end"))
+    known = (rates.join(active.select(*tariff).distinct(), tariff, "left_semi")
+             .filter(F.col("value_inc_vat").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
+             .select(*tariff, F.col("valid_from").alias("start"), F.col("valid_to").alias("end")).distinct())
+    edges = lambda spans, n, k: spans.select(*tariff, F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(n).alias("needed"), F.lit(k).alias("known")),
+        F.struct(F.col("end").alias("at"), F.lit(-n).alias("needed"), F.lit(-k).alias("known"))))).filter("at IS NOT NULL")
+    steps = edges(needed, 1, 0).unionByName(edges(known, 0, 1)).groupBy(*tariff, "at").agg(
+        F.sum("needed").alias("needed"), F.sum("known").alias("known"))
+    line = Window.partitionBy(*tariff).orderBy("at")
+    missing = (F.sum("needed").over(line) > 0) & (F.sum("known").over(line) == 0)
+    turns = steps.select(*tariff, "at", missing.alias("missing")).withColumn(
+        "before", F.lag("missing", 1, False).over(line)).filter("missing != before")
+    spans = turns.select(*tariff, F.col("at").alias("missing_from"), F.lead("at").over(line).alias("missing_to"), "missing").filter("missing")
+    hours = (F.unix_micros("missing_to") - F.unix_micros("missing_from")) / 3_600_000_000
+    return spans.select(*tariff, "missing_from", "missing_to", product_code(F.col("tariff_code")).alias("product_code"), hours.alias("missing_hours"))

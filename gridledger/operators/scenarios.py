@@ -150,16 +150,21 @@ def measured_half_hours(intervals: DataFrame, valid_sites: DataFrame) -> DataFra
              "generation_kwh", "grid_import_kwh", "grid_export_kwh", "household_demand_kwh", "row_count")
 
 
-def _code_grid(measured: DataFrame, codes: DataFrame) -> DataFrame:
-    """Distinct (tariff_code, half-hour) pairs that some site needs a price for."""
-    slots = measured.select("site_id", "settlement_start_utc", "settlement_end_utc")
-    needed = codes.select("site_id", F.explode(F.array("import_tariff_code", "export_tariff_code")).alias("tariff_code"))
-    return slots.join(needed.distinct(), "site_id").select(
-        "tariff_code", "settlement_start_utc", "settlement_end_utc").distinct()
+def _code_grid(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Distinct (tariff_code, half-hour) pairs that some site needs a price for.
+
+    Sites of one region share their codes, so half-hours are reduced to one
+    row per set of codes before they are spread over the codes.
+    """
+    sets = codes.select("site_id", F.explode(F.array("import_tariff_code", "export_tariff_code")).alias("_code")).groupBy(
+        "site_id").agg(F.array_sort(F.collect_set("_code")).alias("_codes"))
+    return (rows.select("site_id", "settlement_start_utc", "settlement_end_utc").join(sets, "site_id")
+            .select("_codes", "settlement_start_utc", "settlement_end_utc").distinct()
+            .select(F.explode("_codes").alias("tariff_code"), "settlement_start_utc", "settlement_end_utc").distinct())
 
 
-def scenario_half_hour_prices(measured: DataFrame, codes: DataFrame, scenario_rates: DataFrame) -> DataFrame:
-    """Import and export price of every measured half-hour under every scenario.
+def with_scenario_prices(rows: DataFrame, codes: DataFrame, scenario_rates: DataFrame) -> DataFrame:
+    """Each site's half-hours under every scenario, with the import and export price.
 
     The as-of rule of the financial job (greatest start at or before the slot,
     latest end then highest value on ties, no fallback) runs once per tariff
@@ -167,17 +172,20 @@ def scenario_half_hour_prices(measured: DataFrame, codes: DataFrame, scenario_ra
     """
     unit = scenario_rates.filter(F.col("rate_kind") == "unit").select(
         "tariff_code", "valid_from", "valid_to", "value_inc_vat", F.lit("unit").alias("direction"))
-    priced = asof_rates(_code_grid(measured, codes), unit, key="tariff_code", directions=("unit",)).select(
-        "tariff_code", "settlement_start_utc", F.col("unit_rate_p_per_kwh").alias("_rate"))
-    pairs = measured.select("site_id", "settlement_start_utc").join(
-        codes.select("site_id", "scenario_name", "import_tariff_code", "export_tariff_code"), "site_id")
-    imp = priced.select(F.col("tariff_code").alias("import_tariff_code"), "settlement_start_utc",
-                        F.col("_rate").alias("import_rate_p_per_kwh"))
-    exp = priced.select(F.col("tariff_code").alias("export_tariff_code"), "settlement_start_utc",
-                        F.col("_rate").alias("export_rate_p_per_kwh"))
-    return (pairs.join(imp, ["import_tariff_code", "settlement_start_utc"], "left")
-            .join(exp, ["export_tariff_code", "settlement_start_utc"], "left")
-            .select("site_id", "scenario_name", "settlement_start_utc", "import_rate_p_per_kwh", "export_rate_p_per_kwh"))
+    priced = asof_rates(_code_grid(rows, codes), unit, key="tariff_code", directions=("unit",))
+    price = lambda side: priced.select(F.col("tariff_code").alias(f"{side}_tariff_code"), "settlement_start_utc",
+                                       F.col("unit_rate_p_per_kwh").alias(f"{side}_rate_p_per_kwh"))
+    wanted = codes.select("site_id", "scenario_name", "import_tariff_code", "export_tariff_code")
+    return (rows.join(wanted, "site_id").join(price("import"), ["import_tariff_code", "settlement_start_utc"], "left")
+            .join(price("export"), ["export_tariff_code", "settlement_start_utc"], "left")
+            .drop("import_tariff_code", "export_tariff_code"))
+
+
+def scenario_half_hour_prices(measured: DataFrame, codes: DataFrame, scenario_rates: DataFrame) -> DataFrame:
+    """Import and export price of every measured half-hour under every scenario."""
+    slots = measured.select("site_id", "settlement_start_utc", "settlement_end_utc")
+    return with_scenario_prices(slots, codes, scenario_rates).select(
+        "site_id", "scenario_name", "settlement_start_utc", "import_rate_p_per_kwh", "export_rate_p_per_kwh")
 
 
 def scenario_rate_validation(codes: DataFrame, scenario_rates: DataFrame) -> DataFrame:
@@ -213,7 +221,7 @@ def scenario_rate_validation(codes: DataFrame, scenario_rates: DataFrame) -> Dat
 def comparison_periods(measured: DataFrame, scenarios: DataFrame, products: DataFrame) -> DataFrame:
     """Representative last-twelve-months and case-study periods per site, with energy coverage."""
     launch_codes = scenarios.select(F.explode(F.array("import_product_code", "export_product_code")).alias("product_code"))
-    launch = (products.join(F.broadcast(launch_codes.distinct()), "product_code", "left_semi")
+    launch = (products.join(launch_codes.distinct(), "product_code", "left_semi")
               .agg(F.max(F.col("available_from").cast("timestamp")).alias("_launch")))
     last = measured.groupBy("site_id").agg(F.max("settlement_start_utc").alias("_last"))
     month0 = F.date_trunc("month", F.col("_last"))
@@ -237,12 +245,11 @@ def comparison_periods(measured: DataFrame, scenarios: DataFrame, products: Data
     )
 
 
-def priced_half_hours(measured: DataFrame, prices: DataFrame, periods: DataFrame) -> DataFrame:
-    """Measured half-hours inside each site's period(s), with both scenario prices attached."""
+def priced_half_hours(measured: DataFrame, periods: DataFrame, codes: DataFrame, scenario_rates: DataFrame) -> DataFrame:
+    """Measured half-hours inside each site's period(s), priced under every scenario; nothing else is priced."""
     inside = (F.col("settlement_start_utc") >= F.col("period_start")) & (F.col("settlement_end_utc") < F.col("period_end"))
-    return (measured.join(periods, "site_id").filter(inside)
-            .join(prices, ["site_id", "settlement_start_utc"])
-            .withColumn("_priced", F.col("import_rate_p_per_kwh").isNotNull() & F.col("export_rate_p_per_kwh").isNotNull()))
+    return with_scenario_prices(measured.join(periods, "site_id").filter(inside), codes, scenario_rates).withColumn(
+        "_priced", F.col("import_rate_p_per_kwh").isNotNull() & F.col("export_rate_p_per_kwh").isNotNull())
 
 
 def _cost_columns(imp_kwh: str, exp_kwh: str) -> list[Column]:
@@ -401,7 +408,7 @@ def battery_summary(priced: DataFrame, dispatch: DataFrame, batteries: DataFrame
 
 def compare_to_baseline(results: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Difference from the baseline scenario's rounded net for the same site, period and strategy."""
-    base = F.broadcast(scenarios.select("scenario_name", "is_baseline", "eligibility_status", "list_order"))
+    base = scenarios.select("scenario_name", "is_baseline", "eligibility_status", "list_order")
     with_flags = results.join(base, "scenario_name", "left")
     group = Window.partitionBy("site_id", "comparison_basis", "strategy")
     baseline_net = F.max(F.when(F.col("is_baseline"), F.col("net_electricity_cost_gbp"))).over(group)
@@ -441,7 +448,7 @@ def monthly_scenario_costs(priced: DataFrame, standing: DataFrame, scenarios: Da
     agg = rows.groupBy(*keys).agg(*_cost_columns("grid_import_kwh", "grid_export_kwh"))
     out = _cost_outputs(agg.join(standing, ["site_id", "scenario_name", "comparison_basis"], "left"))
     expected = (F.unix_micros("_m1") - F.unix_micros("_m0")) / F.lit(1_800_000_000)
-    base = F.broadcast(scenarios.select("scenario_name", "is_baseline", "eligibility_status"))
+    base = scenarios.select("scenario_name", "is_baseline", "eligibility_status")
     group = Window.partitionBy("site_id", "_m0")
     baseline_net = F.max(F.when(F.col("is_baseline"), F.col("net_electricity_cost_gbp"))).over(group)
     return out.join(base, "scenario_name", "left").select(

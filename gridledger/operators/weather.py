@@ -218,14 +218,45 @@ def forecast_error_by_lead(pairs: DataFrame) -> DataFrame:
     f, a = F.col("forecast_generation_kwh"), F.col("actual_generation_kwh")
     rows = (pairs.filter(f.isNotNull() & a.isNotNull())
             .withColumn("lead_hours", F.bround("lead_hours", 0).cast("int")).filter(F.col("lead_hours") >= 0))
-    err = f - a
-    return rows.groupBy("site_id", "source", "model", "lead_hours").agg(
+    return rows.groupBy("site_id", "source", "model", "lead_hours").agg(*_errors(f, a, a > LOW_ACTUAL_KWH))
+
+
+def _errors(forecast: Column, actual: Column, enough: Column) -> list[Column]:
+    """Error measures over a group; the percentage counts only hours with ``enough`` generation."""
+    err = forecast - actual
+    return [
         F.count(F.lit(1)).alias("sample_count"),
         F.bround(F.avg(F.abs(err)), 6).alias("mae_kwh"),
         F.bround(F.sqrt(F.avg(err * err)), 6).alias("rmse_kwh"),
         F.bround(F.avg(err), 6).alias("mean_bias_error_kwh"),
-        F.bround(F.avg(F.when(a > LOW_ACTUAL_KWH, err / a * 100)), 6).alias("mean_percentage_error"),
-    )
+        F.bround(F.avg(F.when(enough, err / actual * 100)), 6).alias("mean_percentage_error"),
+    ]
+
+
+def baseline_hours(hourly: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Hours on which all three baselines can be scored, with their values beside the measured generation.
+
+    An hour needs generation, generation a day earlier and a forecast issued
+    before it; among its forecasts the latest counts, as a mean if several are.
+    """
+    latest = (pairs.filter(F.col("lead_hours") >= 0)
+              .groupBy("site_id", F.col("target_time_utc").alias("hour_utc"), "lead_hours")
+              .agg(F.avg("forecast_generation_kwh").alias("_mean"))
+              .groupBy("site_id", "hour_utc").agg(F.min_by("_mean", "lead_hours").alias("irradiance_scaled_capacity")))
+    months = calendar_month_baseline(hourly).select(
+        "site_id", "calendar_month", F.col("mean_hourly_generation_kwh").alias("calendar_month_average"))
+    return (persistence_forecast(hourly).dropna(subset=["actual_generation_kwh", "persistence_kwh"])
+            .join(latest, ["site_id", "hour_utc"]).withColumn("calendar_month", F.month("hour_utc"))
+            .join(months, ["site_id", "calendar_month"])
+            .select("site_id", "hour_utc", "actual_generation_kwh", F.col("persistence_kwh").alias("recent_day_persistence"),
+                    "calendar_month_average", "irradiance_scaled_capacity"))
+
+
+def baseline_errors(hours: DataFrame) -> DataFrame:
+    """Errors of each baseline over the hours of ``baseline_hours``."""
+    names = ["recent_day_persistence", "calendar_month_average", "irradiance_scaled_capacity"]
+    rows, a = hours.unpivot(["site_id", "actual_generation_kwh"], names, "baseline", "forecast_kwh"), F.col("actual_generation_kwh")
+    return rows.groupBy("site_id", "baseline").agg(*_errors(F.col("forecast_kwh"), a, F.bround(a, 6) > LOW_ACTUAL_KWH))
 
 
 def persistence_forecast(hourly: DataFrame) -> DataFrame:

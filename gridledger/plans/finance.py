@@ -18,7 +18,7 @@ from gridledger.operators import rates as rt
 from gridledger.operators import sites as st
 from gridledger.operators.events import union_events
 from gridledger.plans.ingest import WorkbookIngest
-from gridledger.session import materialize
+from gridledger.session import materialize, output_folder
 
 
 class FinancialJob:
@@ -105,17 +105,14 @@ def write_financial_outputs(job: FinancialJob, output_dir: str) -> dict[str, str
     paths = {n: f"{out}/{n}" for n in ("half_hours", "monthly_summary", "annual_summary", "lifetime_summary",
                                        "financial_quality_report")}
     (job.valued.select(*fin.HALF_HOUR_COLUMNS).withColumn("month", F.date_format("settlement_start_local", "yyyy-MM"))
-     .write.mode("overwrite").partitionBy("month").parquet(paths["half_hours"]))
-    valued = job.spark.read.parquet(paths["half_hours"]).drop("month")
-    valued = fin.value_half_hours(valued.drop("export_gap_reason", "included", "financial_status", "avoided_import_value",
-                                              "export_income", "total_financial_benefit"),
-                                  fin.export_agreement_windows(job.active))
-    fin.monthly_financial_summary(valued).write.mode("overwrite").parquet(paths["monthly_summary"])
-    fin.monthly_financial_summary(valued, "year").write.mode("overwrite").parquet(paths["annual_summary"])
-    fin.lifetime_financial_summary(valued).write.mode("overwrite").parquet(paths["lifetime_summary"])
+     .write.partitionBy("month").parquet(paths["half_hours"]))
+    valued = job.valued
+    fin.monthly_financial_summary(valued).write.parquet(paths["monthly_summary"])
+    fin.monthly_financial_summary(valued, "year").write.parquet(paths["annual_summary"])
+    fin.lifetime_financial_summary(valued).write.parquet(paths["lifetime_summary"])
     fin.financial_events(job.screening_events, job.agreement_events, job.rate_events,
                          rt.rate_endpoint_errors(job.tables.rate_pages), fin.rate_coverage_events(valued)
-                         ).write.mode("overwrite").parquet(paths["financial_quality_report"])
+                         ).write.parquet(paths["financial_quality_report"])
     return paths
 
 
@@ -125,15 +122,15 @@ def write_rate_outputs(job: FinancialJob, output_dir: str) -> dict[str, str]:
 
     out = output_dir.rstrip("/")
     paths = {n: f"{out}/{n}" for n in ("account_payloads_sanitized", "agreements", "rates", "rate_events")}
-    sanitize_account_payloads(job.tables.account_payloads).write.mode("overwrite").parquet(
+    sanitize_account_payloads(job.tables.account_payloads).write.parquet(
         paths["account_payloads_sanitized"])
-    job.agreements.write.mode("overwrite").parquet(paths["agreements"])
-    job.rates.write.mode("overwrite").partitionBy("direction").parquet(paths["rates"])
+    job.agreements.write.parquet(paths["agreements"])
+    job.rates.write.partitionBy("direction").parquet(paths["rates"])
     union_events(
         fin.financial_events(job.spark.createDataFrame([], "site_id bigint, event_type string, severity string, count_of_rows bigint"),
                              job.agreement_events, job.rate_events, rt.rate_endpoint_errors(job.tables.rate_pages),
                              job.spark.createDataFrame([], "site_id bigint, event_type string, severity string, count_of_rows bigint, energy_kwh double")),
-    ).write.mode("overwrite").parquet(paths["rate_events"])
+    ).write.parquet(paths["rate_events"])
     return paths
 
 
@@ -154,13 +151,11 @@ def agreement_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tariff_rates_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Distinct unit rates of every site; with ``output_dir`` agreements, rates and events are written."""
+    """Write sanitised payloads, agreements, rates and events, and return the distinct unit rates of every site."""
     job = FinancialJob(spark, tables_dir)
     cols = ["site_id", "agreement_id", "direction", "tariff_code", "product_code", "rate_type", "value_inc_vat",
             "valid_from", "valid_to", "payment_method", "source_endpoint"]
-    if output_dir is None:
-        return job.rates.select(*cols)
-    paths = write_rate_outputs(job, output_dir)
+    paths = write_rate_outputs(job, output_folder(spark, "tariff_rates", output_dir))
     return spark.read.parquet(paths["rates"]).select(*cols)
 
 
@@ -187,14 +182,18 @@ def settlement_half_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def half_hour_benefit_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every settlement half-hour valued at the rates in force; with ``output_dir`` all outputs are written."""
+    """Value every settlement half-hour at the rates in force, and write the summaries and quality report with them."""
     job = FinancialJob(spark, tables_dir)
-    if output_dir is None:
-        return job.valued.select(*fin.HALF_HOUR_COLUMNS)
-    paths = write_financial_outputs(job, output_dir)
+    paths = write_financial_outputs(job, output_folder(spark, "half_hour_benefit", output_dir))
     return spark.read.parquet(paths["half_hours"]).select(*fin.HALF_HOUR_COLUMNS)
 
 
+def rate_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of each site's measured history whose tariff rates have to be fetched again."""
+    job = FinancialJob(spark, tables_dir)
+    return rt.missing_rate_spans(job.active, job.periods, rt.published_rates(job.tables.rate_pages))
+
+
 def export_agreement_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fin.export_agreement_status(FinancialJob(spark, tables_dir).valued)
 

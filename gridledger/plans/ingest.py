@@ -18,7 +18,7 @@ from gridledger.operators import sites as st
 from gridledger.operators import workbooks as wb
 from gridledger.operators.events import union_events
 from gridledger.operators.workbooks import MEASURES
-from gridledger.session import materialize, use_utc
+from gridledger.session import materialize, output_folder, use_utc
 from gridledger.sources.tables import Tables
 from gridledger.functions.text import redact_text
 
@@ -134,22 +134,22 @@ class WorkbookIngest:
 def write_workbook_outputs(ingest: WorkbookIngest, output_dir: str) -> dict[str, str]:
     """Write canonical intervals (by site and month), quality report, reconciliation, metadata and summary.
 
-    Every table is overwritten whole, so rerunning on the same files gives the
-    same tables.  Readings are stored once because five outputs read them.
+    Rerunning on the same files gives the same tables in another folder.
+    Readings are stored once because five outputs read them.
     """
     out = output_dir.rstrip("/")
     paths = {name: f"{out}/{name}" for name in
              ("intervals", "quality_report", "daily_reconciliation", "report_metadata", "ingestion_summary")}
     (ingest.canonical.withColumn("month", F.date_format("date", "yyyy-MM"))
      .repartition("site_id", "month").sortWithinPartitions("interval_start")
-     .write.mode("overwrite").partitionBy("site_id", "month").parquet(paths["intervals"]))
-    ingest.quality_report.write.mode("overwrite").parquet(paths["quality_report"])
-    ingest.reconciliation.write.mode("overwrite").parquet(paths["daily_reconciliation"])
-    ingest.metadata.write.mode("overwrite").parquet(paths["report_metadata"])
+     .write.partitionBy("site_id", "month").parquet(paths["intervals"]))
+    ingest.quality_report.write.parquet(paths["quality_report"])
+    ingest.reconciliation.write.parquet(paths["daily_reconciliation"])
+    ingest.metadata.write.parquet(paths["report_metadata"])
     spark = ingest.spark
     canonical = read_canonical_intervals(spark, paths["intervals"])
     events = spark.read.parquet(paths["quality_report"])
-    ingest.ingestion_summary(canonical, events).write.mode("overwrite").parquet(paths["ingestion_summary"])
+    ingest.ingestion_summary(canonical, events).write.parquet(paths["ingestion_summary"])
     return paths
 
 
@@ -204,11 +204,9 @@ def overlapping_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workbook_intervals_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Canonical five-minute intervals of every site; with ``output_dir`` all ingest tables are written."""
+    """Write all ingest tables and return the canonical five-minute intervals of every site."""
     ingest = WorkbookIngest(spark, tables_dir)
-    if output_dir is None:
-        return ingest.canonical
-    paths = write_workbook_outputs(ingest, output_dir)
+    paths = write_workbook_outputs(ingest, output_folder(spark, "workbook_intervals", output_dir))
     return read_canonical_intervals(spark, paths["intervals"])
 
 
@@ -226,7 +224,13 @@ def ingestion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def long_form_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return iv.long_form_intervals(WorkbookIngest(spark, tables_dir).readings)
+    return iv.long_form_intervals(WorkbookIngest(spark, tables_dir).deduped)
+
+
+def long_form_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals of the long-form intervals beside each day's last cumulative reading."""
+    ingest = WorkbookIngest(spark, tables_dir)
+    return iv.long_form_daily_totals(ingest.deduped, ingest.readings)
 
 
 def text_redaction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.operators import feeds as fd
 from gridledger.operators import live as lv
 from gridledger.operators import privacy as pv
 from gridledger.operators import rates as rt
@@ -19,9 +20,9 @@ from gridledger.operators import sites as st
 from gridledger.operators import telemetry as tm
 from gridledger.plans.finance import FinancialJob
 from gridledger.plans.payback import PaybackJob
-from gridledger.session import materialize, use_utc
+from gridledger.session import materialize, output_folder, state_folder, use_utc
 from gridledger.sources.tables import Tables
-from gridledger.streaming.sinks import read_if_exists
+from gridledger.streaming.sinks import append_if_absent, read_if_exists
 
 # Default moments: the last day of the landed history, and a day in the month after it.
 DEFAULT_NOW = "2025-12-31 12:00:00"
@@ -55,8 +56,23 @@ class LiveJob:
 
     @cached_property
     def rates(self) -> DataFrame:
-        usable = self.agreements.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-        return rt.unit_rates(self.tables.rate_pages, usable)
+        return rt.published_rates(self.tables.rate_pages)
+
+    @cached_property
+    def agreements_by_fetch(self) -> DataFrame:
+        """Agreements of every account payload, not only of each site's latest."""
+        return rt.flatten_agreements(self.tables.account_payloads).withColumnRenamed("ingestion_timestamp", "received_at")
+
+    @cached_property
+    def product_changes(self) -> DataFrame:
+        return lv.product_changes(self.tables.account_payloads.select("site_id", "payload_id", "received_at"), self.agreements_by_fetch)
+
+    @cached_property
+    def tariff_snapshots(self) -> DataFrame:
+        """Rates in force and next ones of every site at each of its account refreshes."""
+        return lv.tariff_rates_at(self.agreements_by_fetch.withColumnRenamed("received_at", "moment"), self.rates).select(
+            "site_id", "direction", "tariff_code", F.col("moment").alias("captured_at"), "product_code", "current_rate_p_per_kwh",
+            "current_valid_from", "current_valid_to", "next_rate_p_per_kwh", "next_valid_from")
 
     def rates_at(self, now) -> DataFrame:
         return lv.current_and_next_rates(self.agreements, self.rates, now)
@@ -113,10 +129,43 @@ def current_and_next_rates_default_moment(spark: SparkSession, tables_dir: str)
 
 def tariff_product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate backfill warnings when a fetch shows another active product than the previous fetch."""
+    return LiveJob(spark, tables_dir).product_changes
+
+
+def tariff_snapshot_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Add each account refresh's rates to the lasting record of them, and return the record.
+
+    A refresh that is already on record is not added again.  Warnings about
+    changed products, which need a rate backfill, are kept beside it.
+    """
+    job, root = LiveJob(spark, tables_dir), state_dir or state_folder(spark, "tariff_snapshots", tables_dir)
+    append_if_absent(spark, f"{root}/snapshots", job.tariff_snapshots, ["site_id", "direction", "tariff_code", "captured_at"])
+    append_if_absent(spark, f"{root}/events", job.product_changes, ["site_id", "direction", "received_at"])
+    return lv.mark_latest_snapshot(spark.read.parquet(f"{root}/snapshots"))
+
+
+def live_snapshot_gate(spark: SparkSession, tables_dir: str, now: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Decide for every site whether its delayed snapshot may be released; released and held ones are written apart.
+
+    ``now`` is by default when the last telemetry arrived.  A snapshot whose
+    text looks private is held too, with what was found.
+    """
     job = LiveJob(spark, tables_dir)
-    every_fetch = rt.flatten_agreements(job.tables.account_payloads).withColumnRenamed(
-        "ingestion_timestamp", "received_at")
-    return lv.product_changes(job.tables.account_payloads.select("site_id", "payload_id", "received_at"), every_fetch)
+    if now is None:
+        now = job.tables.telemetry_payloads.agg(F.max("received_at").cast("string").alias("at")).first()["at"]
+    job.payback.as_of_month = now and now[:7]
+    lifetime, payback = materialize(job.lifetime), materialize(job.payback_summary)
+    delayed = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {DEFAULT_DELAY_MINUTES} MINUTES")
+    latest = tm.latest_observation(job.stored.filter(F.col("observation_timestamp") <= delayed))
+    gate = materialize(lv.snapshot_gate(job.tables.sites, latest, job.tariff_snapshots, lifetime, payback, now))
+
+    out = output_folder(spark, "live_snapshots", output_dir)
+    snapshots = materialize(pv.flag_forbidden(job.snapshot(now, lifetime=lifetime, payback=payback)[0], pv.PRIVATE_TEXT))
+    checked = gate.join(snapshots.select("site_id", "violations"), "site_id", "left")
+    free = F.col("releasable") & (F.size(F.coalesce("violations", F.array().cast("array<string>"))) == 0)
+    snapshots.drop("violations").join(checked.filter(free), "site_id", "left_semi").write.parquet(f"{out}/released")
+    checked.filter(~free).select("site_id", "hold_reasons", "violations").write.parquet(f"{out}/held")
+    return gate
 
 
 def delayed_live_snapshot(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW,
@@ -162,14 +211,22 @@ def public_summary_job(spark: SparkSession, tables_dir: str, reporting_month: st
     result = gated.join(changes, "site_id").withColumn("publication_status", status)
     if state_dir:
         # Fix this run's decisions in a written table before the published log changes under them.
-        run_path = f"{state_dir}/runs/reporting_month={month}"
-        result.write.mode("overwrite").parquet(run_path)
-        result = spark.read.parquet(run_path)
+        result = materialize(result)
         result.filter(F.col("publication_status") == "published").select("site_id", *lv.MONTHLY_SUMMARY_FIELDS) \
             .write.mode("append").parquet(f"{state_dir}/published")
     return result
 
 
+def feed_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sites stopped delivering data, per feed."""
+    job = LiveJob(spark, tables_dir)
+    t = job.tables
+    deliveries = materialize(fd.feed_deliveries(tm.normalize_telemetry(t.telemetry_payloads, job.zoned_sites), t.account_payloads,
+                                                t.rate_pages, t.weather_payloads))
+    others = t.weather_payloads.select("site_id")  # payloads of other kinds still name their site
+    return fd.feed_health(t.sites.select("site_id").union(deliveries.select("site_id")).union(others), deliveries)
+
+
 def payload_sanitizing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account, telemetry and weather payloads with identifiers pseudonymised and locations removed."""
     tables = Tables(use_utc(spark), tables_dir)

@@ -17,10 +17,8 @@ from gridledger.operators import rates as rt
 from gridledger.operators import scenarios as sc
 from gridledger.operators import sites as st
 from gridledger.plans.ingest import WorkbookIngest
-from gridledger.session import materialize
+from gridledger.session import materialize, output_folder
 
-# Period used by the single-period replay tables when none is given: calendar 2025 (UTC).
-DEFAULT_PERIOD = ("2025-01-01 00:00:00", "2026-01-01 00:00:00")
 REQUESTED = "requested_period"
 
 
@@ -52,8 +50,13 @@ class TariffComparison:
     def periods(self) -> DataFrame:
         return sc.comparison_periods(self.measured, self.tables.tariff_scenarios, self.tables.tariff_products)
 
-    def requested_periods(self, period_start: str, period_end: str) -> DataFrame:
-        """One fixed UTC period for every site with scenario codes."""
+    def requested_periods(self, period_start: str | None, period_end: str | None, dated: DataFrame) -> DataFrame:
+        """One UTC period for every site with scenario codes; an open side reaches over all of ``dated`` (first, last)."""
+        if period_start is None or period_end is None:
+            found = dated.agg(F.to_date(F.min("first")).cast("string").alias("first"),
+                              F.date_add(F.to_date(F.max("last")), 1).cast("string").alias("after")).first()
+            period_start = period_start or found["first"] or "1970-01-01"
+            period_end = period_end or found["after"] or "9999-12-31"
         if period_end <= period_start:
             raise ValueError("period_end must be after period_start")
         return self.codes.select("site_id").distinct().select(
@@ -61,16 +64,22 @@ class TariffComparison:
             F.lit(period_start).cast("timestamp").alias("period_start"),
             F.lit(period_end).cast("timestamp").alias("period_end"))
 
+    def measured_periods(self, period_start: str | None, period_end: str | None) -> DataFrame:
+        """The period asked for, by default all that was measured."""
+        return self.requested_periods(period_start, period_end, self.measured.select(
+            F.col("settlement_start_utc").alias("first"), F.col("settlement_end_utc").alias("last")))
+
     def standing(self, periods: DataFrame) -> DataFrame:
         return sc.scenario_standing_charges(self.codes, self.tables.tariff_scenarios, self.tables.scenario_rates,
                                             periods)
 
     def priced(self, periods: DataFrame) -> DataFrame:
-        return sc.priced_half_hours(self.measured, self.prices, periods)
+        return sc.priced_half_hours(self.measured, periods, self.codes, self.tables.scenario_rates)
 
     @cached_property
     def comparison_priced(self) -> DataFrame:
-        return self.priced(self.periods.select("site_id", "comparison_basis", "period_start", "period_end"))
+        """Priced half-hours of both periods, stored once: replay, battery rule and battery costs read them."""
+        return materialize(self.priced(self.periods.select("site_id", "comparison_basis", "period_start", "period_end")))
 
     @cached_property
     def monthly_priced(self) -> DataFrame:
@@ -89,7 +98,8 @@ class TariffComparison:
 
     @cached_property
     def dispatch(self) -> DataFrame:
-        return sc.battery_dispatch(self.comparison_priced, self.batteries)
+        """Battery moves, stored once: costs, shares and the published table read them."""
+        return materialize(sc.battery_dispatch(self.comparison_priced, self.batteries))
 
     @cached_property
     def battery_results(self) -> DataFrame:
@@ -128,10 +138,11 @@ def scenario_tariff_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TariffComparison(spark, tables_dir).codes
 
 
-def scenario_standing_charges(spark: SparkSession, tables_dir: str, period_start: str = DEFAULT_PERIOD[0],
-                              period_end: str = DEFAULT_PERIOD[1]) -> DataFrame:
+def scenario_standing_charges(spark: SparkSession, tables_dir: str, period_start: str | None = None,
+                              period_end: str | None = None) -> DataFrame:
     job = TariffComparison(spark, tables_dir)
-    return job.standing(job.requested_periods(period_start, period_end)).select(
+    published = job.tables.scenario_rates.select(F.col("valid_from").alias("first"), F.greatest("valid_from", "valid_to").alias("last"))
+    return job.standing(job.requested_periods(period_start, period_end, published)).select(
         "site_id", "scenario_name", "standing_charge_p_per_day", "source")
 
 
@@ -148,18 +159,18 @@ def scenario_rate_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.scenario_rate_validation(job.codes, job.tables.scenario_rates)
 
 
-def scenario_replay_costs(spark: SparkSession, tables_dir: str, period_start: str = DEFAULT_PERIOD[0],
-                          period_end: str = DEFAULT_PERIOD[1]) -> DataFrame:
+def scenario_replay_costs(spark: SparkSession, tables_dir: str, period_start: str | None = None,
+                          period_end: str | None = None) -> DataFrame:
     job = TariffComparison(spark, tables_dir)
-    periods = job.requested_periods(period_start, period_end)
+    periods = job.measured_periods(period_start, period_end)
     keys = ["site_id", "scenario_name", "comparison_basis"]
     return sc.replay_costs(job.priced(periods), job.standing(periods), keys).select(*REPLAY_COLUMNS)
 
 
-def rate_bucket_shares(spark: SparkSession, tables_dir: str, period_start: str = DEFAULT_PERIOD[0],
-                       period_end: str = DEFAULT_PERIOD[1]) -> DataFrame:
+def rate_bucket_shares(spark: SparkSession, tables_dir: str, period_start: str | None = None,
+                       period_end: str | None = None) -> DataFrame:
     job = TariffComparison(spark, tables_dir)
-    priced = job.priced(job.requested_periods(period_start, period_end))
+    priced = job.priced(job.measured_periods(period_start, period_end))
     return sc.bucket_shares(priced, ["site_id", "scenario_name"])
 
 
@@ -198,7 +209,7 @@ def scenario_cost_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.when(F.col("strategy") == "replay", F.col("difference_vs_baseline_gbp"))).alias("_rd"),
         F.max(F.when(F.col("strategy") == "battery", F.col("difference_vs_baseline_gbp"))).alias("_bd"),
     )
-    status = F.broadcast(job.tables.tariff_scenarios.select("scenario_name", "eligibility_status"))
+    status = job.tables.tariff_scenarios.select("scenario_name", "eligibility_status")
     return pivot.join(status, "scenario_name", "left").select(
         "site_id", "scenario_name", "eligibility_status", "replay_net_cost_gbp", "battery_net_cost_gbp",
         F.coalesce("_rd", "_bd").alias("difference_vs_baseline_gbp"))
@@ -224,19 +235,14 @@ def public_comparison_summary(job: TariffComparison) -> DataFrame:
 
 
 def tariff_comparison_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole comparison; with ``output_dir`` every comparison table is written.
-
-    Returns the published, ranked summary per site, period and scenario.
-    """
+    """Write every comparison table and return the published, ranked summary per site, period and scenario."""
     job = TariffComparison(spark, tables_dir)
-    if output_dir is None:
-        return public_comparison_summary(job)
-    out = output_dir.rstrip("/")
-    job.comparison.select(*COMPARISON_COLUMNS).write.mode("overwrite").parquet(f"{out}/scenario_comparison")
-    job.dispatch.write.mode("overwrite").partitionBy("comparison_basis").parquet(f"{out}/battery_dispatch")
+    out = output_folder(spark, "tariff_comparison", output_dir)
+    job.comparison.select(*COMPARISON_COLUMNS).write.parquet(f"{out}/scenario_comparison")
+    job.dispatch.write.partitionBy("comparison_basis").parquet(f"{out}/battery_dispatch")
     sc.monthly_scenario_costs(job.monthly_priced, job.comparison_standing, job.tables.tariff_scenarios) \
-        .write.mode("overwrite").parquet(f"{out}/monthly_scenario_costs")
-    public_comparison_summary(job).write.mode("overwrite").parquet(f"{out}/public_summary")
+        .write.parquet(f"{out}/monthly_scenario_costs")
+    public_comparison_summary(job).write.parquet(f"{out}/public_summary")
     return spark.read.parquet(f"{out}/public_summary")
 
 

@@ -1,8 +1,7 @@
 """Weather vintages, observations, benchmarks and forecast evaluation over landed payloads.
 
 Module functions take ``(spark, tables_dir)`` and return one table each.
-``forecast_evaluation_job`` can also write the evaluation dataset and the
-error table.
+The evaluation jobs also write the rows they score and their error table.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.operators import sites as st
 from gridledger.operators import weather as wx
 from gridledger.plans.ingest import WorkbookIngest
+from gridledger.session import materialize, output_folder
 
 
 class WeatherJob:
@@ -83,17 +83,24 @@ def forecast_actual_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_evaluation_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast error by lead time; with ``output_dir`` the evaluation dataset and error table are written."""
+    """Write the evaluation dataset and return the forecast error by lead time, written too."""
     job = WeatherJob(spark, tables_dir)
-    if output_dir is None:
-        return wx.forecast_error_by_lead(job.pairs)
-    out = output_dir.rstrip("/")
-    job.pairs.write.mode("overwrite").partitionBy("source").parquet(f"{out}/evaluation_dataset")
+    out = output_folder(spark, "forecast_evaluation", output_dir)
+    job.pairs.write.partitionBy("source").parquet(f"{out}/evaluation_dataset")
     pairs = spark.read.parquet(f"{out}/evaluation_dataset")
-    wx.forecast_error_by_lead(pairs).write.mode("overwrite").parquet(f"{out}/forecast_errors")
+    wx.forecast_error_by_lead(pairs).write.parquet(f"{out}/forecast_errors")
     return spark.read.parquet(f"{out}/forecast_errors")
 
 
+def baseline_evaluation_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Error of persistence, the calendar-month average and the irradiance forecast on the same hours, written with them."""
+    job = WeatherJob(spark, tables_dir)
+    out = output_folder(spark, "baseline_evaluation", output_dir)
+    wx.baseline_hours(materialize(job.hourly_generation), job.pairs).write.parquet(f"{out}/scored_hours")
+    wx.baseline_errors(spark.read.parquet(f"{out}/scored_hours")).write.parquet(f"{out}/baseline_errors")
+    return spark.read.parquet(f"{out}/baseline_errors")
+
+
 def persistence_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wx.persistence_forecast(WeatherJob(spark, tables_dir).hourly_generation)
 

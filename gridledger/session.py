@@ -72,6 +72,14 @@ def state_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{shared_root(spark)}/gridledger/{job}/{digest}"
 
 
+def output_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
+    """Where one run of a job writes its tables: ``output_dir``, or a new folder of the job's under the shared one.
+
+    Tables are never overwritten: a run into a folder that already holds them fails.
+    """
+    return (output_dir or f"{shared_root(spark)}/gridledger-outputs/{job}/{uuid.uuid4().hex}").rstrip("/")
+
+
 # Stage folders written by this process and not yet removed.
 _stage_folders: set[str] = set()
 

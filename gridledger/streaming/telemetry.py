@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridledger.operators import privacy as pv
 from gridledger.operators import sites as st
 from gridledger.operators import telemetry as tm
-from gridledger.session import state_folder, use_utc
+from gridledger.session import materialize, state_folder, use_utc
 from gridledger.sources.tables import read_table, stream_path
 from gridledger.streaming.sinks import append_if_absent, read_if_exists
 
@@ -91,8 +91,7 @@ def live_snapshot_stream_job(spark: SparkSession, tables_dir: str, state_dir: st
     """Refresh every site's delayed snapshot as telemetry batches arrive.
 
     A batch's moment is the latest ``received_at`` it carries.  Lifetime
-    benefit and payback are built once, written under the state folder and
-    read back, so each batch only joins small tables.  Snapshots are logged
+    benefit and payback are built once and stored, so each batch only joins small tables.  Snapshots are logged
     per batch; the current one per site is the latest.  Sites missing an
     input give ``public_snapshot_failed`` events.
     """
@@ -100,8 +99,7 @@ def live_snapshot_stream_job(spark: SparkSession, tables_dir: str, state_dir: st
 
     root = state_dir or state_folder(spark, "live_snapshot_stream", tables_dir)
     job = LiveJob(spark, tables_dir)
-    job.lifetime.write.mode("overwrite").parquet(f"{root}/lifetime")
-    job.payback_summary.write.mode("overwrite").parquet(f"{root}/payback")
+    lifetime, payback = materialize(job.lifetime), materialize(job.payback_summary)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         moment = batch.agg(F.max("received_at").alias("m")).first()["m"]
@@ -109,8 +107,7 @@ def live_snapshot_stream_job(spark: SparkSession, tables_dir: str, state_dir: st
             return
         now = moment.strftime("%Y-%m-%d %H:%M:%S.%f")
         snap, failures = job.snapshot(now, delay_minutes, observations=stored_telemetry(spark, root),
-                                      lifetime=spark.read.parquet(f"{root}/lifetime"),
-                                      payback=spark.read.parquet(f"{root}/payback"))
+                                      lifetime=lifetime, payback=payback)
         snap.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{root}/snapshots")
         failures.withColumn("batch_id", F.lit(batch_id)).withColumn("generated_at", F.lit(now).cast("timestamp")) \
             .write.mode("append").parquet(f"{root}/snapshot_failures")
@@ -120,8 +117,7 @@ def live_snapshot_stream_job(spark: SparkSession, tables_dir: str, state_dir: st
     if snapshots is None:
         # No batch ran: an empty table of the snapshot's shape.
         empty, _ = job.snapshot("1970-01-01 00:00:00", delay_minutes, observations=stored_telemetry(spark, root),
-                                lifetime=spark.read.parquet(f"{root}/lifetime"),
-                                payback=spark.read.parquet(f"{root}/payback"))
+                                lifetime=lifetime, payback=payback)
         return empty.limit(0)
     latest = snapshots.groupBy("site_id").agg(F.max_by(F.struct(*[c for c in snapshots.columns if c != "site_id"]),
                                                        F.struct("generated_at", "batch_id")).alias("_s"))

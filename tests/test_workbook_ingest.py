@@ -106,7 +106,7 @@ def test_rerun_gives_same_tables(spark, table_folder, tmp_path):
     folder = _folder(table_folder, [workbook(1, "a.xlsx", TWO_DAYS)], [site_row(1)])
     first = ingest.workbook_intervals_job(spark, folder, output_dir=str(tmp_path / "out"))
     before = sorted(map(tuple, first.drop("quality_flags", "source_filenames", "source_file_hashes").collect()))
-    again = ingest.workbook_intervals_job(spark, folder, output_dir=str(tmp_path / "out"))
+    again = ingest.workbook_intervals_job(spark, folder, output_dir=str(tmp_path / "again"))
     after = sorted(map(tuple, again.drop("quality_flags", "source_filenames", "source_file_hashes").collect()))
     assert before == after
     summary = spark.read.parquet(str(tmp_path / "out" / "ingestion_summary")).collect()
