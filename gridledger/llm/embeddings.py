@@ -2,15 +2,14 @@
 
 Unit vectors are cut into halves and each half gets its own small codebook;
 the pairs of nearest codewords form a product grid of cells.  A vector is
-stored in one cell and looks for partners in the cells around it, nearest
-first, until the target share of partners lies in cells already visited.  How
-far that is comes from partners simulated around sampled vectors, exactly at the
-threshold; closer ones lie nearer still.  A cosine in double precision verifies
-every candidate.
+stored in one cell and looks for partners in every cell that could hold one:
+unit vectors with a cosine of at least t are no further apart than the root of
+2 - 2t.  A cosine in double precision verifies every candidate.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,11 +23,12 @@ from gridledger.session import materialize
 
 # Vectors the codebooks are fitted on, taken by the order of a hash of their ids; the bound of what the driver reads.
 SAMPLE_ROWS = 20_000
+# Most codewords of a half.  Smaller tables get fewer, as a cell pays off only once it fills a tile.
 CODEWORDS = 32
 # Vectors of one side compared at a time; larger cells are cut into tiles of this many rows a side.
 TILE_ROWS = 4_096
-# Share of partners at the threshold whose cell has to be among those visited.
-TARGET_RECALL = 0.9999
+# Codewords closer than this have no plane between them that double precision could place.
+LEAST_APART = 1e-4
 
 
 class ProductGrid(NamedTuple):
@@ -74,7 +74,7 @@ def cell_bounds(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.n
     between = np.sqrt(np.maximum(_squared_distances(centres, centres), 0))
     bound = np.zeros_like(to_centres)
     for other in range(len(centres)):
-        apart = between[:, other] > 0
+        apart = between[:, other] > LEAST_APART
         plane = (to_centres[:, apart] - to_centres[:, [other]]) / (2 * between[apart, other])
         bound[:, apart] = np.maximum(bound[:, apart], plane)
     return to_centres.argmin(axis=1), bound**2
@@ -107,27 +107,19 @@ def cells_to_visit(rows: np.ndarray, grid: ProductGrid) -> tuple[np.ndarray, np.
     return row[onward], cell[onward], (cell == home)[onward]
 
 
-def fit_grid(rows: np.ndarray, threshold: float, codewords: int, target_recall: float) -> ProductGrid:
-    """Codebooks of unit ``rows``, with the reach that finds the target share of simulated partners."""
-    books = [fit_codebook(h, codewords) for h in halves(rows)]
-    if target_recall >= 1 or rows.shape[1] < 2:
-        return ProductGrid(*books, reach=2 - 2 * threshold + 1e-6)  # no partner can be further away
-    aside = np.random.default_rng(0).standard_normal(rows.shape)
-    aside -= (aside * rows).sum(axis=1, keepdims=True) * rows
-    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
-    partners = threshold * rows + np.sqrt(1 - threshold**2) * aside
-    needed = np.zeros(len(rows))
-    for own, other, book in zip(halves(rows), halves(partners), books, strict=True):
-        needed += cell_bounds(own, book)[1][np.arange(len(rows)), cell_bounds(other, book)[0]]
-    return ProductGrid(*books, reach=float(np.quantile(needed, target_recall, method="higher")))
+def fit_grid(rows: np.ndarray, threshold: float, codewords: int) -> ProductGrid:
+    """Codebooks of unit ``rows``, with the squared distance that no partner exceeds."""
+    return ProductGrid(*(fit_codebook(h, codewords) for h in halves(rows)), reach=2 - 2 * threshold + 1e-6)
 
 
-def fit_grids(vectors: DataFrame, threshold: float, codewords: int, target_recall: float, sample_rows: int) -> dict[int, ProductGrid]:
+def fit_grids(vectors: DataFrame, threshold: float, codewords: int, sample_rows: int) -> dict[int, ProductGrid]:
     """A product grid for each vector length found in a bounded sample of ``vectors``."""
     sample = vectors.orderBy(F.xxhash64("rep"), "rep").limit(sample_rows).select("vector").toArrow().column(0).combine_chunks()
     lengths = np.asarray(pa.compute.list_value_length(sample))
-    return {int(n): fit_grid(unit_rows(sample.filter(pa.array(lengths == n))), threshold, codewords, target_recall)
-            for n in np.unique(lengths)}
+    per_label = vectors.groupBy("label", F.size("vector").alias("length")).count()
+    largest = dict(per_label.where(F.col("length").isin(np.unique(lengths).tolist())).groupBy("length").agg(F.max("count")).collect())
+    return {n: fit_grid(unit_rows(sample.filter(pa.array(lengths == n))), threshold, min(codewords, math.ceil(math.sqrt(rows / TILE_ROWS))))
+            for n, rows in largest.items()}
 
 
 def link_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -153,12 +145,11 @@ def link_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, codewords: int = CODEWORDS,
-                    target_recall: float = TARGET_RECALL, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                    sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per row of ``embeddings(vec_id, embedding, label)``: ``vec_id, n_links, component_id, kept``.
 
     Vectors link when their labels are equal and their cosine is at least
-    ``threshold``; ``target_recall`` of 1 visits every cell that could hold a
-    partner.  ``n_links`` counts the other rows a row is linked with
+    ``threshold``.  ``n_links`` counts the other rows a row is linked with
     (copies of a vector are linked with each other), ``component_id`` is the
     smallest ``vec_id`` reachable over links and ``kept`` marks that row.  A
     row whose label is NULL or whose vector is NULL, empty, zero or holds a
@@ -170,7 +161,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, codewords: i
     usable = F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     classes = materialize(rows.where(usable).groupBy("label", "vector")
                           .agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")))
-    grids = fit_grids(classes, threshold, codewords, target_recall, sample_rows)
+    grids = fit_grids(classes, threshold, codewords, sample_rows)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -41,6 +41,22 @@ def test_vectors_match_all_pairs(spark):
     assert len(linked) > 100
 
 
+def test_no_link_is_lost_between_cells(spark, monkeypatch):
+    # Vectors with three dominant directions differ along those that tell codewords apart, and small tiles make many cells.
+    monkeypatch.setattr(embeddings, "TILE_ROWS", 4)
+    rng = np.random.default_rng(11)
+    vectors = np.repeat(rng.standard_normal((400, 32)) * np.r_[np.ones(3), np.full(29, 0.01)], 2, axis=0)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = rng.standard_normal((400, 32)) * np.r_[np.ones(3), np.zeros(29)]
+    aside -= (aside * vectors[::2]).sum(axis=1, keepdims=True) * vectors[::2]
+    vectors[1::2] = 0.9801 * vectors[::2] + np.sqrt(1 - 0.9801**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    for some in (vectors, vectors[:24]):
+        frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(some)], "vec_id long, embedding array<double>, label int")
+        unit = some / np.linalg.norm(some, axis=1, keepdims=True)
+        links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+        assert {r.vec_id: r.n_links for r in embeddings.near_duplicates(frame).collect()} == dict(enumerate(links))
+
+
 def test_fingerprint_by_hand():
     from xxhash import xxh64_intdigest
 
