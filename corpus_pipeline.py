@@ -31,9 +31,13 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    # Ids may be missing or repeated; together with a digest of the text they tell all but equal rows apart.
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.md5("text").alias("digest"))
+    keyed = docs.withColumn("__row", row)
+    groups = simhash.near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text"), shingle_words=3, max_distance=3)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return keyed.join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
