@@ -18,9 +18,9 @@ from gridledger.sources.tables import read_table
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
+    """Documents in one of the labelled languages; texts without letters, in other languages and of mere junk go."""
     found = language.language_of(F.col("text"), language.fit_profiles(docs))
-    return docs.select("*", found.alias("__found")).where(F.col("__found.lang") != language.UNKNOWN).select(*docs.columns)
+    return language.clearly_in_language(materialize(docs.select("*", found.alias("found")))).select(*docs.columns)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

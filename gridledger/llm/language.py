@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm.vectors import summed_vectors
@@ -24,6 +24,10 @@ UNKNOWN = "und"
 # Texts and characters bundled together, and triples expanded to vectors at a time: bound the memory of a task.
 BLOCK_TEXTS, BLOCK_CHARS, BLOCK_TRIPLES = 128, 1 << 19, 1 << 13
 
+# Labelled texts of a language and size that their scores are judged by, and how many times as far below the median
+# as the lower quartile a score may lie.
+LEAST_TEXTS, SPREADS = 20, 12
+
 
 @cache
 def _letters() -> np.ndarray:
@@ -128,3 +132,25 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
     """``doc_id, lang_pred, score`` for every row of ``docs(doc_id, text)``; an empty table gives no rows."""
     found = docs.select("doc_id", language_of(F.col("text"), profiles).alias("found"))
     return found.select("doc_id", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def clearly_in_language(scored: DataFrame) -> DataFrame:
+    """The rows of ``scored(text, lang, found)`` whose text fits the language that ``language_of`` has ``found``.
+
+    Scores grow with the number of letters, so a text is measured against the
+    labelled texts (``lang`` not NULL) of its language with as many letters, to
+    a power of two.  Where these are few, the next smaller size with enough of
+    them decides; without one the text stays.  Texts without letters go.
+    """
+    size = F.floor(F.log2(F.length(F.regexp_replace("text", r"\P{L}+", "")) + 1)).cast("int")
+    quartiles = F.percentile_approx("found.score", F.array(F.lit(0.25), F.lit(0.5)), F.lit(10_000))
+    usual = (scored.where(F.col("lang").isNotNull() & (F.col("found.lang") != UNKNOWN))
+             .groupBy(F.col("found.lang").alias("__lang"), size.alias("__size")).agg(quartiles.alias("q"), F.count(F.lit(1)).alias("n")))
+    floor = F.when(F.col("n") >= LEAST_TEXTS, F.col("q")[1] - SPREADS * (F.col("q")[1] - F.col("q")[0]))
+    sizes = usual.select("__lang").distinct().select("__lang", F.explode(F.sequence(F.lit(0), F.lit(31))).alias("__size"))
+    smaller = Window.partitionBy("__lang").orderBy("__size")
+    floors = sizes.join(usual.select("__lang", "__size", floor.alias("floor")), ["__lang", "__size"], "left").select(
+        "__lang", "__size", F.last("floor", ignorenulls=True).over(smaller).alias("__floor"))
+    judged = scored.where(F.col("found.lang") != UNKNOWN).withColumns({"__lang": F.col("found.lang"), "__size": size}).join(
+        F.broadcast(floors), ["__lang", "__size"], "left")
+    return judged.where(F.col("found.score") >= F.coalesce("__floor", F.lit(0.0))).select(*scored.columns)
