@@ -32,6 +32,11 @@ def header_fields(block: Column) -> Column:
         F.lower(F.substring_index(line, ":", 1)).alias("name"), F.trim(F.regexp_replace(line, r"^[^:]*:", "")).alias("value")))
 
 
+def is_full(block: Column) -> Column:
+    """Whether a response's header block announces the whole page: status 200, or no status line that says otherwise."""
+    return F.regexp_extract(F.coalesce(block, F.lit("")), r"^\s*(?i:HTTP)/\S+\s+(\d{3})", 1).isin("200", "")
+
+
 def _value(fields: str, name: str) -> Column:
     return F.get(F.filter(fields, lambda f: f["name"] == name), F.lit(0))["value"]
 
@@ -48,14 +53,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     ``records`` holds ``record_id, record_type, url, captured_at, header,
     content``; types other than ``response`` and ``revisit`` are ignored.
+    Responses with another status than 200, such as errors, redirects and parts of
+    a page, are passed over; without a status line a response counts as full.
     Entity tags are compared weakly; without one the modification date is, and
     without either the response is accepted.  ``outcome`` is ``resolved``,
     ``changed`` when the validators disagree, or ``no_response`` when there is no
-    earlier response; only the first has ``fields`` and ``content``.  Of responses
+    earlier full response; only the first has ``fields`` and ``content``.  Of responses
     captured at the same moment the largest ``record_id`` counts, and one captured
     together with a revisit is earlier.  Records without a time or URL match nothing.
     """
-    captures = records.where("record_type in ('response', 'revisit')").select(
+    wanted = (F.col("record_type") == "revisit") | ((F.col("record_type") == "response") & is_full(F.col("header")))
+    captures = records.where(wanted).select(
         "record_id", canonical_url(F.col("url")).alias("page"), "captured_at", header_fields(F.col("header")).alias("fields"),
         (F.col("record_type") == "revisit").alias("revisit"))
     placed = captures.where("page is not null and captured_at is not null").select(

@@ -46,3 +46,14 @@ def test_revisits(spark):
         2: (1, "resolved", "first"), 4: (3, "resolved", "second"), 5: (3, "changed", None), 6: (None, "no_response", None),
         7: (None, "no_response", None), 8: (3, "resolved", "second")}
     assert [tuple(f) for f in found[2].fields] == [("content-type", "text/html"), ("cache-control", "new"), ("etag", 'W/"x"')]
+
+
+def test_revisits_pass_over_errors_and_parts(spark):
+    # Made-up captures of one page: a full one, then a part, an error and a redirect, then revisits with and without a tag.
+    at = lambda day: dt.datetime(2024, 1, day)
+    rows = [(1, "response", at(1), 'HTTP/1.1 200 OK\r\nETag: "x"\r\n\r\n', "whole"), (2, "response", at(2), 'HTTP/1.1 206 Partial Content\r\nETag: "x"\r\n\r\n', "wh"),
+            (3, "response", at(3), "HTTP/2 500\r\n\r\n", "error"), (4, "response", at(3), "HTTP/1.1 301 Moved Permanently\r\n\r\n", "moved"),
+            (5, "revisit", at(4), 'HTTP/1.1 304 Not Modified\r\nETag: "x"\r\n\r\n', None), (6, "revisit", at(5), "HTTP/1.1 304 Not Modified\r\n\r\n", None)]
+    records = spark.createDataFrame(rows, "record_id long, record_type string, captured_at timestamp, header string, content string")
+    found = web_archive.resolve_revisits(records.withColumn("url", F.lit("http://site.example/a"))).collect()
+    assert {r.record_id: (r.response_id, r.outcome, r.content) for r in found} == {5: (1, "resolved", "whole"), 6: (1, "resolved", "whole")}
