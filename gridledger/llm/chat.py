@@ -30,6 +30,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _tree_key() -> Column:
+    """``tree_id`` inside a struct, which joins with its equals even if the id is NULL."""
+    return F.struct("tree_id").alias("tree_id")
+
+
 def branches(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
     """``tree_id, branch, position, message_id`` of the best root-to-leaf paths of each tree.
 
@@ -37,10 +42,11 @@ def branches(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
     ranked by the sum of their scores (NULL counts as 0), then longer ones
     first, then by the leaf's id.  A parent that isn't in the tree makes its
     reply a root; messages that answer each other in a circle, and replies to
-    them, have no root and are on no path.
+    them, have no root and are on no path.  Messages whose ``tree_id`` is NULL
+    form one tree.
     """
     spark = messages.sparkSession
-    nodes = messages.select("tree_id", F.col("message_id").alias("node"), F.col("parent_id").alias("up"),
+    nodes = messages.select(_tree_key(), F.col("message_id").alias("node"), F.col("parent_id").alias("up"),
                             F.coalesce("score", F.lit(0)).cast("double").alias("score"))
     known = nodes.select("tree_id", F.col("node").alias("up"), F.col("node").alias("found"))
     pointers, path = store_stage(nodes.join(known, ["tree_id", "up"], "left").select(
@@ -70,7 +76,7 @@ def branches(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
         members = (members.join(step, ["tree_id", "node"], "left")
                    .select("tree_id", "branch", F.explode(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, above))).alias("m"))
                    .select("tree_id", "branch", "m.node", "m.position"))
-    result, _ = store_stage(members.select("tree_id", "branch", "position", F.col("node").alias("message_id")))
+    result, _ = store_stage(members.select("tree_id.tree_id", "branch", "position", F.col("node").alias("message_id")))
     for path in stored:
         remove_stage(spark, path)
     return result
@@ -82,20 +88,21 @@ def format_chats(messages: DataFrame, branches_per_tree: int = 1, learned_roles:
     ``messages`` holds ``tree_id, message_id, parent_id, role, text, score``,
     with ids unique within a tree.  A turn is written as a mark, its role, a
     mark, its text and an end mark; control strings inside are escaped, and a
-    NULL role or text is empty.  ``loss_spans`` lists the learned texts as
+    NULL role or text is empty.  Messages whose ``tree_id`` is NULL form one tree.
+    ``loss_spans`` lists the learned texts as
     ``turn`` (from 0) and ``start`` and ``length`` in characters after that
     turn's mark.  An empty table gives no rows; other columns are ignored.
     """
     clean = lambda name: escape(F.coalesce(F.col(name), F.lit("")))
-    texts = messages.select("tree_id", "message_id", F.coalesce("role", F.lit("")).isin(*learned_roles).alias("learned"),
+    texts = messages.select(_tree_key(), "message_id", F.coalesce("role", F.lit("")).isin(*learned_roles).alias("learned"),
                             F.concat(clean("role"), F.lit(BODY)).alias("head"), clean("text").alias("body"))
     turn = F.struct("position", "learned", "head", "body")
-    whole = (branches(messages, branches_per_tree).join(texts, ["tree_id", "message_id"])
+    whole = (branches(messages, branches_per_tree).withColumn("tree_id", _tree_key()).join(texts, ["tree_id", "message_id"])
              .groupBy("tree_id", "branch").agg(F.array_sort(F.collect_list(turn)).alias("turns")))
     spans = F.transform("turns", lambda t, i: F.when(t["learned"], F.struct(
         i.alias("turn"), F.length(t["head"]).alias("start"), F.length(t["body"]).alias("length"))))
     formatted = F.array_join(F.transform("turns", lambda t: F.concat(F.lit(TURN), t["head"], t["body"], F.lit(END))), "")
-    return whole.select("tree_id", "branch", formatted.alias("formatted"), F.array_compact(spans).alias("loss_spans"))
+    return whole.select("tree_id.tree_id", "branch", formatted.alias("formatted"), F.array_compact(spans).alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:

@@ -24,6 +24,14 @@ def test_best_branch_of_a_tree(spark):
     assert chat.format_chats(messages.limit(0)).count() == 0
 
 
+def test_messages_without_a_tree_id_form_a_tree(spark):
+    # Made-up chat turns.
+    rows = [(None, 1, None, "user", "q", 0.0), (None, 2, 1, "assistant", "a", 0.0), (5, 1, None, "user", "other", 0.0)]
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    chats = chat.format_chats(messages).withColumn("turns", chat.read_turns(F.col("formatted"))).collect()
+    assert {r.tree_id: [t.text for t in r.turns] for r in chats} == {None: ["q", "a"], 5: ["other"]}
+
+
 def test_deep_tree(spark):
     depth = 300
     chain = spark.range(depth).selectExpr("7L as tree_id", "id as message_id", "nullif(id - 1, -1) as parent_id", "'user' as role",
