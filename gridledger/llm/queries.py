@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm import (
-    bpe, chat, embeddings, language, mixing, quality_model, quality_rules, simhash, token_counts, web_archive)
+    bpe, chat, embeddings, language, mixing, packing, quality_model, quality_rules, simhash, spelling, token_counts, web_archive,
+    whitening)
 from gridledger.session import materialize, state_folder
 from gridledger.sources.tables import read_table
 
 MAX_TOKENS = 1024
+# Tokens of a packed sequence, and the id that ends each document in it.
+SEQUENCE_TOKENS, END_ID = 2048, 1
+# Embeddings in fixed point: steps to a unit, and what is added to keep numbers positive.
+FIXED_STEPS, FIXED_OFFSET, MOST_FIXED = 64, 1_000_000, float(2**60)
+COMPONENTS = 32
 KEPT_QUALITY = 0.3
 SOURCE_WEIGHTS, MIXED_SHARE, MOST_PASSES = (5, 2, 1), 1.5, 2
 
@@ -112,3 +118,18 @@ def resolved_revisits(records: DataFrame) -> DataFrame:
     header = F.array_join(F.transform("fields", lambda f: F.concat(f["name"], F.lit(": "), f["value"])), "\n")
     return found.select("record_id", "response_id", "outcome", header.alias("header"), F.sha2("content", 256).alias("content_sha256"),
                         F.length("content").cast("long").alias("content_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 32 whitened principal components of every finite vector, in fixed point."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = lambda x: F.floor(F.greatest(F.least(x.cast("double") * FIXED_STEPS, F.lit(MOST_FIXED)), F.lit(-MOST_FIXED))) + FIXED_OFFSET
+    fixed = read_table(spark, tables_dir, "embeddings").where(finite).select("vec_id", F.transform("embedding", steps).alias("vector"))
+    return whitening.whiten(fixed, COMPONENTS).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every token of every document stands in sequences of 2,048 tokens, with a checksum of each piece."""
+    packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"), END_ID, SEQUENCE_TOKENS)
+    return packed.select("doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("length"),
+                         F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
