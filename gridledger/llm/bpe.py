@@ -4,7 +4,7 @@ Two neighbouring bytes that stand next to each other in no token of the
 vocabulary can never be merged, so a token must end between them.  Cutting
 words at these places leaves short fragments that are encoded independently and
 concatenated, with the same ids as encoding the whole text.  White space, which
-no token holds, is such a cut as well, and lets a task remember words it has seen.
+no token holds, is such a cut as well, so each distinct word of a block is encoded once.
 """
 
 from __future__ import annotations
@@ -12,40 +12,30 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, chain
+from itertools import accumulate, pairwise
 from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from gridledger.llm.tokenizers import WORDS, Remembered, TokenizerFile
+from gridledger.llm.tokenizers import TokenizerFile
+from gridledger.llm.word_columns import ColumnEncoder, laid_out, text_blocks
 
-# Characters of text answered in one Arrow batch.
-BATCH_CHARS = 1 << 21
 
-
-class FragmentEncoder:
-    """Encodes texts with a BPE tokenizer whose words carry an end mark and whose tokens hold no white space."""
+class FragmentEncoder(ColumnEncoder):
+    """Encodes columns of texts, cutting each word wherever no token can span two bytes."""
 
     def __init__(self, file: TokenizerFile):
+        super().__init__(file)
         parts = json.loads(file.content)
-        self.tokenizer = Tokenizer.from_str(file.content.decode())
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         self.special = [t["content"] for t in parts["added_tokens"]]
         vocab, end = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
-        if not end:
-            raise ValueError("the tokenizer must mark word ends")
-        if len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a!")) != 2:
-            raise ValueError("the tokenizer must split words from marks")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parts["model"]["merges"]]
         self.inner, self.last = BPE(vocab, merges), BPE(vocab, merges, end_of_word_suffix=end)
         spelled = [t.removesuffix(end) for t in vocab if t not in self.special]
         self.joined = {t[i:i + 2] for t in spelled for i in range(len(t) - 1)}
-        self.ids = Remembered(self.encode_words)
 
     def fragments(self, spelled: str) -> list[str]:
         """Cut a word, spelled with one character per byte, wherever no token can span two bytes."""
@@ -78,10 +68,11 @@ class FragmentEncoder:
             found[word] += self.encode_piece(spelled)
         return found
 
-    def encode(self, text: str) -> list[int]:
-        words = WORDS.findall(text)
-        self.ids.learn(words)
-        return list(chain.from_iterable(map(self.ids.__getitem__, words)))
+    def plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return laid_out([self.encode_piece(w) for w in " ".join(words).lower().split(" ")])
+
+    def other_ids(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return laid_out(self.encode_words(stretches))
 
     def decode(self, ids: list[int]) -> str:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
@@ -105,19 +96,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            start, chars, ids, decoded = 0, 0, [], []
-            for at, text in enumerate(batch.column(1), 1):
-                text = text.as_py() or ""
-                ids.append(encoder.encode(text))
-                decoded.append(encoder.decode(ids[-1]))
-                chars += len(text)
-                if chars >= BATCH_CHARS or at == batch.num_rows:
-                    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                    flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=offsets[-1])
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0)[start:at], pa.ListArray.from_arrays(offsets, flat), pa.array(decoded, pa.string())],
-                        names=["doc_id", "token_ids", "decoded"])
-                    start, chars, ids, decoded = at, 0, [], []
+            for part in text_blocks(batch.column(1)):
+                ids, counts = encoder.encode(batch.column(1)[part])
+                offsets = np.r_[0, np.cumsum(counts)].astype(np.int32)
+                decoded = [encoder.decode(ids[a:b].tolist()) for a, b in pairwise(offsets.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[part], pa.ListArray.from_arrays(offsets, ids.astype(np.int32)), pa.array(decoded, pa.string())],
+                    names=["doc_id", "token_ids", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids array<int>, decoded string")

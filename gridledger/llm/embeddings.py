@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridledger.llm.components import connected_components
 from gridledger.session import materialize
 
-# Vectors the codebooks are fitted on, taken by the order of a hash of their ids; the bound of what the driver reads.
+# Vectors the codebooks are fitted on, taken by the order of a hash; the bound of what the driver reads.
 SAMPLE_ROWS = 20_000
 # Most codewords of a half.  Smaller tables get fewer, as a cell pays off only once it fills a tile.
 CODEWORDS = 32
@@ -114,7 +114,7 @@ def fit_grid(rows: np.ndarray, threshold: float, codewords: int) -> ProductGrid:
 
 def fit_grids(vectors: DataFrame, threshold: float, codewords: int, sample_rows: int) -> dict[int, ProductGrid]:
     """A product grid for each vector length found in a bounded sample of ``vectors``."""
-    sample = vectors.orderBy(F.xxhash64("rep"), "rep").limit(sample_rows).select("vector").toArrow().column(0).combine_chunks()
+    sample = vectors.orderBy(F.xxhash64("vector"), "label").limit(sample_rows).select("vector").toArrow().column(0).combine_chunks()
     lengths = np.asarray(pa.compute.list_value_length(sample))
     per_label = vectors.groupBy("label", F.size("vector").alias("length")).count()
     largest = dict(per_label.where(F.col("length").isin(np.unique(lengths).tolist())).groupBy("length").agg(F.max("count")).collect())
@@ -154,13 +154,15 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, codewords: i
     smallest ``vec_id`` reachable over links and ``kept`` marks that row.  A
     row whose label is NULL or whose vector is NULL, empty, zero or holds a
     NULL or non-finite component has no links.  Vectors of different length
-    never link.  An empty table gives no rows; other columns are ignored.
+    never link.  Rows without a ``vec_id`` link like all others but name no component: theirs is NULL, and
+    they are kept, if no linked row has an id.  An empty table gives no rows; other columns are ignored.
     """
     rows = embeddings.select("vec_id", "label", F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     classes = materialize(rows.where(usable).groupBy("label", "vector")
-                          .agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")))
+                          .agg(F.min("vec_id").alias("smallest"), F.count(F.lit(1)).alias("copies"))
+                          .withColumn("rep", F.monotonically_increasing_id()))
     grids = fit_grids(classes, threshold, codewords, sample_rows)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,21 +183,21 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98, codewords: i
 
     kind = embeddings.schema["embedding"].dataType.simpleString()
     label = embeddings.schema["label"].dataType.simpleString()
-    id_type = embeddings.schema["vec_id"].dataType.simpleString()
     placed = materialize(classes.select("label", "vector", "rep", "copies").mapInArrow(
-        place, f"label {label}, vector {kind}, rep {id_type}, copies long, length int, cell int, stored boolean, home boolean"))
+        place, f"label {label}, vector {kind}, rep long, copies long, length int, cell int, stored boolean, home boolean"))
     found = materialize(_tiles(placed).groupBy("label", "length", "cell", "stored_tile", "looking_tile")
-                        .applyInArrow(lambda tile: link_tile(tile, threshold), f"rep {id_type}, links long, hub {id_type}"))
+                        .applyInArrow(lambda tile: link_tile(tile, threshold), "rep long, links long, hub long"))
     partners = found.groupBy("rep").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("rep").alias("a"), F.col("hub").alias("b")))
-    answers = (classes.join(partners, "rep", "left")
-               .join(components.withColumnRenamed("node", "rep"), "rep", "left")
-               .select("label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                       F.coalesce("component", "rep").alias("component_id")))
+    grouped = (classes.join(partners, "rep", "left").join(components.withColumnRenamed("node", "rep"), "rep", "left")
+               .withColumn("component", F.coalesce("component", "rep")))
+    smallest = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    answers = grouped.join(smallest, "component").select(
+        "label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id", F.lit(True).alias("usable"))
     joined = rows.join(answers, ["label", "vector"], "left")
-    component = F.coalesce("component_id", "vec_id")
+    component = F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("vec_id"))
     return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                         component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+                         component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
 def _tiles(placed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ profile lies at the smallest angle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,8 +21,8 @@ from gridledger.llm.vectors import summed_vectors
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-# Texts and characters bundled together, and triples expanded to vectors at a time: bound the memory of a task.
-BLOCK_TEXTS, BLOCK_CHARS, BLOCK_TRIPLES = 128, 1 << 19, 1 << 13
+# Texts and characters bundled together, triples expanded to vectors at a time, and letters remembered: bound the memory of a task.
+BLOCK_TEXTS, BLOCK_CHARS, BLOCK_TRIPLES, REMEMBERED_LETTERS = 128, 1 << 19, 1 << 12, 1 << 13
 
 # Labelled texts of a language and size that their scores are judged by, and how many times as far below the median
 # as the lower quartile a score may lie.
@@ -35,10 +35,10 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
 
 
-@cache
+@lru_cache(maxsize=REMEMBERED_LETTERS)
 def letter_vector(code: int) -> np.ndarray:
     """The random signs of a code point; 0 stands for the space between words."""
-    return np.random.default_rng(code).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
+    return np.random.default_rng(code).integers(0, 2, DIMENSIONS).astype(np.int8) * 2 - 1
 
 
 def letter_codes(text: str) -> np.ndarray:
@@ -70,7 +70,7 @@ def bundle(texts: list[np.ndarray], owners: np.ndarray, n_owners: int) -> np.nda
         here = (which >= start) & (which < start + len(part))
         counts = np.bincount(owner[here] * len(part) + which[here] - start, minlength=n_owners * len(part))
         bound = turned[1][part // size**2] * turned[0][part // size % size] * vectors[part % size]
-        sums += counts.reshape(n_owners, -1).astype(np.float32) @ bound
+        sums += counts.reshape(n_owners, -1).astype(np.float32) @ bound.astype(np.float32)
     return sums
 
 

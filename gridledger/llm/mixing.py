@@ -69,7 +69,8 @@ def mix(sizes: DataFrame, targets: DataFrame, most_passes: int, seed: int = 0, b
     ``sizes`` holds ``doc_id, source, size`` and ``targets`` the words wanted of
     each source.  ``place`` orders the blocks of a shard, ``pass`` counts how
     often the source was gone through before, and ``first_word`` counts from 0.
-    A repeated ``doc_id`` is one document; one without words is never taken.
+    A repeated ``doc_id`` is one document; one without words or without an id is never taken, so
+    rows that may lack an id need another key in its place, such as a struct.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key")
     plan = (targets.where("target > 0").select(key, "target", "source_size", F.ceil(F.col("source_size") / block_words).alias("n_blocks"))
@@ -90,7 +91,7 @@ def mix(sizes: DataFrame, targets: DataFrame, most_passes: int, seed: int = 0, b
         F.xxhash64(F.lit(seed), F.lit("place"), "key", "slot").alias("place"))
 
     # Running totals in two steps: no window ever holds a whole source.
-    docs = (sizes.where("size > 0").groupBy("doc_id").agg(F.max(F.struct(key, "size")).alias("d"))
+    docs = (sizes.where("size > 0 and doc_id is not null").groupBy("doc_id").agg(F.max(F.struct(key, "size")).alias("d"))
             .select("doc_id", "d.key", "d.size", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")))
     before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = docs.groupBy("key", "part").agg(F.sum("size").alias("words")).select(
@@ -103,7 +104,8 @@ def mix(sizes: DataFrame, targets: DataFrame, most_passes: int, seed: int = 0, b
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     pieces = pieces.select("key", "block", "doc_id", (first - F.col("start")).alias("first_word"),
                            (F.least(end, (F.col("block") + 1) * block_words) - first).alias("n_words"))
-    return slots.join(pieces, ["key", "block"]).select("shard", "place", "pass", "doc_id", "first_word", "n_words")
+    # Both sides grow with the corpus but compress so well that Spark would broadcast one.
+    return slots.join(pieces.hint("merge"), ["key", "block"]).select("shard", "place", "pass", "doc_id", "first_word", "n_words")
 
 
 def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """
     taken = (mixed.groupBy("doc_id", "pass").agg(F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("runs"))
              .select(F.col("doc_id").alias("taken_id"), "runs"))
-    joined = docs.join(taken, docs.doc_id == taken.taken_id).select(*[docs[c] for c in docs.columns], taken.runs.alias("__runs"))
+    joined = docs.join(taken.hint("merge"), docs.doc_id == taken.taken_id).select(*[docs[c] for c in docs.columns], taken.runs.alias("__runs"))
     words = F.regexp_extract_all("text", F.lit(rf"[ \t-\r]*{WORD}(?:[ \t-\r]+$)?"), F.lit(0))
     split = joined.withColumn("__words", words)
     chosen = F.aggregate("__runs", F.lit(0).cast("long"), lambda n, r: n + r["n_words"])

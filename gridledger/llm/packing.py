@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.tokenizers import TokenizerFile
-from gridledger.llm.word_columns import ColumnEncoder
+from gridledger.llm.word_columns import ColumnEncoder, text_blocks
 from gridledger.session import materialize
 
 OPEN_WINDOWS = 16
-# Bytes of text encoded together, which bounds a task's memory, and tasks whose open windows one task merges.
-BLOCK_BYTES, MERGED_TASKS = 1 << 24, 64
+# Tasks whose open windows one task merges.
+MERGED_TASKS = 64
 # Windows numbered by one task in one round, and tasks numbered in one round.
 TASK_WINDOWS, ROUND_TASKS = 1 << 36, 1 << 22
 
@@ -87,17 +87,6 @@ def _encoder(file: TokenizerFile) -> ColumnEncoder:
     return ColumnEncoder(file)
 
 
-def _blocks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive texts of bounded size together; a longer text stands alone."""
-    ends = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy())
-    start = 0
-    while start < len(ends):
-        limit = (ends[start - 1] if start else 0) + BLOCK_BYTES
-        stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
-        yield slice(start, stop)
-        start = stop
-
-
 def _rows(windows: list[list[Piece]], first: int, task: int, is_open: bool, schema: pa.Schema) -> pa.RecordBatch:
     """One row for each piece of ``windows``, which are numbered from ``first``."""
     pieces = [(piece, number, offset) for number, window in enumerate(windows, first)
@@ -130,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
         packer, encoder, task, number = Packer(length, open_windows), _encoder(shared.value), None, 0
         for batch in batches:
             task = batch.column(2)[0].as_py()
-            for part in _blocks(batch.column(1)):
+            for part in text_blocks(batch.column(1)):
                 ids, counts = encoder.encode(batch.column(1)[part])
                 ends = np.cumsum(counts)
                 full = []

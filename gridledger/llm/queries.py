@@ -70,7 +70,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = mixing.source_targets(sizes, SOURCE_WEIGHTS, MIXED_SHARE, MOST_PASSES)
     taken = mixing.mix(sizes, targets, MOST_PASSES).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     by_source = targets.select(F.col("source").alias("of"), "source_size", "target")
-    return (sizes.join(by_source, F.col("source").eqNullSafe(F.col("of"))).join(taken, "doc_id", "left")
+    return (sizes.join(by_source, F.col("source").eqNullSafe(F.col("of"))).join(taken.hint("merge"), "doc_id", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 

@@ -12,7 +12,6 @@ SPACE = r"[^\S\x1c-\x1f]"
 NOT_SPACE = r"[\S\x1c-\x1f]"
 # Letters up to a mark or white space: word splitting always ends a word there, so the mark is looked up apart.
 PLAIN_WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!#$%&*),.:;?|\s]|$)"
-WORDS = re.compile(f"{PLAIN_WORD}|{NOT_SPACE}+")
 SPACED_WORDS = re.compile(f"{SPACE}*(?:{PLAIN_WORD}|{NOT_SPACE}+)|{SPACE}+")
 # Words remembered by one Python worker; the memory is emptied when it is full.
 REMEMBERED_WORDS = 200_000

@@ -15,6 +15,8 @@ KEPT_FIELDS = ("connection", "content-encoding", "content-length", "content-rang
                "proxy-authenticate", "proxy-authorization", "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade")
 # One page's captures are searched in stretches of this length, so that a page captured very often is spread out.
 STRETCH = "day"
+# What tells records apart; rows that agree in all of it are copies.
+RECORD = ("record_id", "record_type", "url", "captured_at", "header")
 
 
 def canonical_url(url: Column) -> Column:
@@ -61,31 +63,37 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     earlier full response; only the first has ``fields`` and ``content``.  Of responses
     captured at the same moment the largest ``record_id`` counts, and one captured
     together with a revisit is earlier.  Records without a time or URL match nothing.
+    Copies of a record count once, different records under one ``record_id`` or without one
+    are kept apart, and an empty table gives no rows.  Other columns are ignored.
     """
+    key = F.md5(F.concat_ws("\n", *(F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in RECORD)))
+    records = records.select(*RECORD, "content", key.alias("key"))
     wanted = (F.col("record_type") == "revisit") | ((F.col("record_type") == "response") & is_full(F.col("header")))
-    captures = records.where(wanted).select(
-        "record_id", canonical_url(F.col("url")).alias("page"), "captured_at", header_fields(F.col("header")).alias("fields"),
+    captures = records.where(wanted).drop("content").dropDuplicates(["key"]).select(
+        "key", "record_id", canonical_url(F.col("url")).alias("page"), "captured_at", header_fields(F.col("header")).alias("fields"),
         (F.col("record_type") == "revisit").alias("revisit"))
     placed = captures.where("page is not null and captured_at is not null").select(
-        "record_id", "page", "captured_at", "revisit", F.date_trunc(STRETCH, "captured_at").alias("stretch"),
-        F.struct("captured_at", "record_id", F.regexp_replace(_value("fields", "etag"), "^W/", "").alias("etag"),
+        "key", "record_id", "page", "captured_at", "revisit", F.date_trunc(STRETCH, "captured_at").alias("stretch"),
+        F.struct("captured_at", "record_id", "key", F.regexp_replace(_value("fields", "etag"), "^W/", "").alias("etag"),
                  _value("fields", "last-modified").alias("modified")).alias("own"))
     response = F.when(~F.col("revisit"), F.col("own"))
 
     before = Window.partitionBy("page").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = placed.groupBy("page", "stretch").agg(F.max(response).alias("latest")).select(
         "page", "stretch", F.last("latest", ignorenulls=True).over(before).alias("carried"))
-    so_far = Window.partitionBy("page", "stretch").orderBy("captured_at", "revisit", "record_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("page", "stretch").orderBy("captured_at", "revisit", "record_id", "key").rowsBetween(Window.unboundedPreceding, 0)
     matched = (placed.withColumn("latest", F.last(response, ignorenulls=True).over(so_far)).where("revisit")
-               .join(carried, ["page", "stretch"]).select("record_id", "own", F.coalesce("latest", "carried").alias("found")))
+               .join(carried, ["page", "stretch"]).select("key", "own", F.coalesce("latest", "carried").alias("found")))
     agree = F.when(F.col("own.etag").isNotNull(), F.col("own.etag").eqNullSafe(F.col("found.etag"))).when(
         F.col("own.modified").isNotNull(), F.col("own.modified").eqNullSafe(F.col("found.modified"))).otherwise(True)
     outcome = F.when(F.col("found").isNull(), "no_response").when(agree, "resolved").otherwise("changed")
 
-    revisits = captures.where("revisit").select("record_id", F.col("fields").alias("update")).join(
-        matched.select("record_id", F.col("found.record_id").alias("response_id"), outcome.alias("outcome")), "record_id", "left")
+    # Only a resolved revisit looks for content, and only responses that stand for one keep theirs.
+    source = F.when(F.col("outcome") == "resolved", F.col("found.key")).alias("source")
+    revisits = captures.where("revisit").select("key", "record_id", F.col("fields").alias("update")).join(
+        matched.withColumn("outcome", outcome).select("key", F.col("found.record_id").alias("response_id"), "outcome", source), "key", "left")
     responses = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("response_id"), header_fields(F.col("header")).alias("stored"), "content", F.lit("resolved").alias("outcome"))
-    return revisits.join(responses, ["response_id", "outcome"], "left").select(
+        F.col("key").alias("source"), header_fields(F.col("header")).alias("stored"), "content").dropDuplicates(["source"])
+    return revisits.join(responses, "source", "left").select(
         "record_id", "response_id", F.coalesce("outcome", F.lit("no_response")).alias("outcome"),
         merged_fields(F.col("stored"), F.col("update")).alias("fields"), "content")

@@ -8,6 +8,8 @@ the order of the texts.  Nothing is remembered from one column to the next.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from gridledger.llm.tokenizers import TokenizerFile
 TAIL_MARKS = "!),.:;?"
 # Stretches encoded in one call of the library.
 STRETCHES_A_CALL = 1 << 15
+# Bytes of text encoded together.
+BLOCK_BYTES = 1 << 24
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -30,6 +34,23 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
 
 
+def laid_out(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids laid end to end, and the list that each belongs to."""
+    counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+    return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=counts.sum()), np.repeat(np.arange(len(found)), counts)
+
+
+def text_blocks(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive texts of bounded size together, which bounds a task's memory; a longer text stands alone."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(ends):
+        limit = (ends[start - 1] if start else 0) + BLOCK_BYTES
+        stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+        yield slice(start, stop)
+        start = stop
+
+
 class ColumnEncoder:
     """Encodes columns of texts with the same ids as the tokenizer gives for each whole text."""
 
@@ -45,11 +66,13 @@ class ColumnEncoder:
         self.plain = Tokenizer(BPE(model["vocab"], merges, end_of_word_suffix=model["end_of_word_suffix"]))
         self.plain.pre_tokenizer = WhitespaceSplit()
 
-    def _plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ASCII words laid end to end, and the word that each belongs to."""
         found = self.plain.encode(" ".join(words).lower(), add_special_tokens=False)
         return np.array(found.ids, dtype=np.uint32), np.array(found.word_ids, dtype=np.int64)
 
-    def _other_ids(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def other_ids(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for all other stretches, with special tokens, marks and letters of any kind."""
         found = self.tokenizer.encode(" ".join(stretches), add_special_tokens=False)
         ends = np.cumsum([len(s) + 1 for s in stretches])
         return np.array(found.ids, dtype=np.uint32), np.searchsorted(ends, [start for start, _ in found.offsets], side="right")
@@ -68,7 +91,7 @@ class ColumnEncoder:
                 n_parts[at], stretch = 2, stretch[len(word):]
             parts.append(-1 - other.setdefault(stretch, len(other)))
         ids, owners = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
-        for encode, units, offset in ((self._plain_ids, list(plain), 0), (self._other_ids, list(other), len(plain))):
+        for encode, units, offset in ((self.plain_ids, list(plain), 0), (self.other_ids, list(other), len(plain))):
             for start in range(0, len(units), STRETCHES_A_CALL):
                 some, own = encode(units[start:start + STRETCHES_A_CALL])
                 ids.append(some)

@@ -65,3 +65,16 @@ def test_revisits_pass_over_errors_and_parts(spark):
     records = spark.createDataFrame(rows, "record_id long, record_type string, captured_at timestamp, header string, content string")
     found = web_archive.resolve_revisits(records.withColumn("url", F.lit("http://site.example/a"))).collect()
     assert {r.record_id: (r.response_id, r.outcome, r.content) for r in found} == {5: (1, "resolved", "whole"), 6: (1, "resolved", "whole")}
+
+
+def test_copies_of_records_and_records_without_an_id(spark):
+    # Made-up captures: each row twice, and a second page whose records have no id.
+    at = lambda hour: dt.datetime(2024, 1, 1, hour)
+    rows = [(1, "response", "http://site.example/a", at(1), "HTTP/1.1 200 OK", "a"), (2, "revisit", "http://site.example/a", at(2), "HTTP/1.1 304", None),
+            (None, "response", "http://site.example/b", at(1), "HTTP/1.1 200 OK", "b"), (None, "revisit", "http://site.example/b", at(2), "HTTP/1.1 304", None),
+            (2, "revisit", "http://site.example/b", at(3), "HTTP/1.1 304", None)]
+    records = spark.createDataFrame(rows * 2, "record_id long, record_type string, url string, captured_at timestamp, header string, content string")
+    found = web_archive.resolve_revisits(records.selectExpr("*", "'x' as page", "0 as source", "1 as key")).collect()
+    assert sorted(((r.record_id, r.response_id, r.outcome, r.content) for r in found), key=str) == sorted(
+        [(2, 1, "resolved", "a"), (None, None, "resolved", "b"), (2, None, "resolved", "b")], key=str)
+    assert web_archive.resolve_revisits(records.limit(0)).count() == 0

@@ -57,6 +57,14 @@ def test_no_link_is_lost_between_cells(spark, monkeypatch):
         assert {r.vec_id: r.n_links for r in embeddings.near_duplicates(frame).collect()} == dict(enumerate(links))
 
 
+def test_vectors_without_an_id(spark):
+    rows = [(None, [1.0, 0.0], 1), (7, [1.0, 0.01], 1), (None, [0.0, 1.0], 1), (None, [0.0, 1.0], 1), (3, None, 1), (None, None, 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").selectExpr("*", "'x' as rep", "1 as component")
+    found = sorted(map(tuple, embeddings.near_duplicates(frame).collect()), key=str)
+    assert found == sorted([(None, 1, 7, False), (7, 1, 7, True), *[(None, 1, None, True)] * 2, (3, 0, 3, True), (None, 0, None, True)], key=str)
+    assert embeddings.near_duplicates(frame.limit(0)).count() == 0
+
+
 def test_fingerprint_by_hand():
     from xxhash import xxh64_intdigest
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridledger.llm import packing, spelling
+from gridledger.llm import packing, spelling, word_columns
 
 # Made up: white space of all kinds, special tokens inside text, combining marks, marks next to letters, and long texts.
 TEXTS = [None, "", "  ", "<|endoftext|>x<|startoftext|> a<|endoftext|>", "a\x1cb! \x1c!\x85c d e　f\x0b g", "don't CAN'T 'll 123. ́a é,",
@@ -20,7 +20,7 @@ TEXTS = [None, "", "  ", "<|endoftext|>x<|startoftext|> a<|endoftext|>", "a\x1cb
 @pytest.mark.parametrize("length", [16, 2048])
 def test_every_token_is_packed_once(spark, monkeypatch, length):
     monkeypatch.setattr(packing, "MERGED_TASKS", 3)
-    monkeypatch.setattr(packing, "BLOCK_BYTES", 40)
+    monkeypatch.setattr(word_columns, "BLOCK_BYTES", 40)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
     texts = [*TEXTS, *(" ".join(f"word{i * k % 97}" for k in range(i % 50)) for i in range(200))]

@@ -26,3 +26,20 @@ def test_texts_in_no_labelled_language_go(spark, data_root):
     before, after = (frame.agg(*(F.count_if(F.expr(c)).alias(k) for k, c in kinds.items())).first() for frame in (docs, kept))
     assert before["foreign"] > 100 and after["foreign"] < 0.1 * before["foreign"]
     assert after["clean"] >= 0.99 * before["clean"] > 0 and after["short"] == before["short"] > 0
+
+
+def test_mix_keeps_documents_without_an_id_and_texts_under_one_id(spark):
+    # Made-up documents of one source; twice the words are wanted of it at most, so every document is taken.
+    rows = [(None, "s", "no id here " * 7), (4, "s", "first text " * 9), (4, "s", "second text under that id " * 3), (5, "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mixed_to_weights(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert {(r.doc_id, r.text.split()[0]) for r in mixed.collect()} == {(None, "no"), (4, "first"), (4, "second")}
+
+
+def test_all_stages_in_order(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    tokens = corpus_pipeline.run(spark, tables)
+    kept = tokens.select("doc_id").distinct().count()
+    assert 0.5 * spark.read.parquet(f"{tables}/documents.parquet").count() < kept <= tokens.count()
+    assert tokens.where("size(token_ids) = 0").count() == 0
