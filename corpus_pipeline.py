@@ -8,7 +8,7 @@ so a failure costs one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm import bpe, language, mixing, quality_model, simhash
@@ -17,14 +17,23 @@ from gridledger.session import materialize
 from gridledger.sources.tables import read_table
 
 
+def row_key() -> Column:
+    """The id of a document with a digest of its text: ids may be missing or repeated, and both together tell all but equal rows apart."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.md5("text").alias("digest"))
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the labelled languages; texts without letters, in other languages and of mere junk go."""
+    own = docs.select("text", "lang", F.struct("*").alias("__row"))  # its columns may have any name
     found = language.language_of(F.col("text"), language.fit_profiles(docs))
-    return language.clearly_in_language(materialize(docs.select("*", found.alias("found")))).select(*docs.columns)
+    return language.clearly_in_language(materialize(own.select("*", found.alias("found")))).select("__row.*")
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the classifier, fitted on the labelled ones among them, doesn't reject."""
+    """Documents that the classifier, fitted on the labelled ones among them, doesn't reject.
+
+    NULL and empty texts are scored like all others, and copies of a row get the same score.
+    """
     model = quality_model.fit_quality(docs, read_table(spark, tables_dir, "labels"))
     scored = docs.select("*", quality_model.quality_of(F.col("text"), model).alias("__score"))
     return scored.where(F.col("__score") >= KEPT_QUALITY).select(*docs.columns)
@@ -32,19 +41,23 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
-    # Ids may be missing or repeated; together with a digest of the text they tell all but equal rows apart.
-    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.md5("text").alias("digest"))
-    keyed = docs.withColumn("__row", row)
+    keyed = docs.withColumn("__row", row_key())
     groups = simhash.near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text"), shingle_words=3, max_distance=3)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
     return keyed.join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The words that a mix of the sources takes: a document comes once for each pass over its source."""
-    sizes = materialize(mixing.word_counts(docs))
+    """The words that a mix of the sources takes: a document comes once for each pass over its source.
+
+    Documents without an id and different texts under one id are mixed like all
+    others; a text without words has nothing to take and goes.
+    """
+    keyed = docs.withColumn("doc_id", row_key())
+    sizes = materialize(mixing.word_counts(keyed))
     targets = mixing.source_targets(sizes, SOURCE_WEIGHTS, MIXED_SHARE, MOST_PASSES)
-    return mixing.mixed_documents(docs, mixing.mix(sizes, targets, MOST_PASSES))
+    mixed = mixing.mixed_documents(keyed, mixing.mix(sizes, targets, MOST_PASSES))
+    return mixed.withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
