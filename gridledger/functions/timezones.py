@@ -17,9 +17,15 @@ def interval(text: str) -> Column:
     return F.expr(f"INTERVAL {text}")
 
 
+# Zone ids that Java accepts although they are offsets or abbreviations of its own, and zone names that it doesn't know.
+NOT_NAMES = r"^(Z|UT|[+-].*|(UTC|UT)[+-].*|GMT[+-](?!0$).*|SystemV/.*)$"
+MORE_NAMES = ("EST", "HST", "MST")
+
+
 def zone_is_valid(tz: Column) -> Column:
-    """True when ``tz`` is a zone id Java accepts (exact text, case-sensitive)."""
-    return F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), tz).isNotNull()
+    """True when ``tz`` is the exact name of a time zone, such as 'Europe/London'; offsets are no names."""
+    known = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), tz).isNotNull() & ~tz.rlike(NOT_NAMES)
+    return F.coalesce(known | tz.isin(*MORE_NAMES), F.lit(False))
 
 
 def local_to_utc(local: Column, tz: Column) -> Column:

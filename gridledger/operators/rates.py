@@ -144,9 +144,13 @@ def payment_priority(method):
 
 
 def selected_rates(rates: DataFrame) -> DataFrame:
-    """One rate per (site, agreement, validity window): direct debit first, then cheapest, then tariff code."""
+    """One rate per (site, agreement, validity window): direct debit first, then cheapest, then tariff code.
+
+    Day and night rates of equal price, and other payment methods, are taken in alphabetical order.
+    """
     window = Window.partitionBy("site_id", "agreement_id", "valid_from", "valid_to").orderBy(
-        payment_priority(F.col("payment_method")), F.col("value_inc_vat").asc_nulls_last(), F.col("tariff_code"))
+        payment_priority(F.col("payment_method")), F.col("value_inc_vat").asc_nulls_last(), F.col("tariff_code"),
+        "rate_type", F.col("payment_method").asc_nulls_last())
     return rates.withColumn("_rn", F.row_number().over(window)).filter("_rn = 1").drop("_rn")
 
 

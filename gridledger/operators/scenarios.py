@@ -94,7 +94,7 @@ def scenario_tariff_codes(regions: DataFrame, scenarios: DataFrame, scenario_rat
     imp = counts.select(F.col("tariff_code").alias("import_tariff_code"), F.col("n").alias("import_rate_count"))
     exp = counts.select(F.col("tariff_code").alias("export_tariff_code"), F.col("n").alias("export_rate_count"))
     zero = F.lit(0).cast("bigint")
-    return (pairs.join(F.broadcast(imp), "import_tariff_code", "left").join(F.broadcast(exp), "export_tariff_code", "left")
+    return (pairs.join(imp, "import_tariff_code", "left").join(exp, "export_tariff_code", "left")
             .select("site_id", "scenario_name", "region", "import_tariff_code", "export_tariff_code",
                     F.coalesce("import_rate_count", zero).alias("import_rate_count"),
                     F.coalesce("export_rate_count", zero).alias("export_rate_count")))
@@ -115,7 +115,7 @@ def scenario_standing_charges(codes: DataFrame, scenarios: DataFrame, scenario_r
         F.col("valid_to").alias("_t"), F.col("value_inc_vat").alias("_v"))
     base = (codes.select("site_id", "scenario_name", "import_tariff_code")
             .join(periods, "site_id")
-            .join(F.broadcast(scenarios.select("scenario_name", "standing_charge_p_per_day")), "scenario_name"))
+            .join(scenarios.select("scenario_name", "standing_charge_p_per_day"), "scenario_name"))
     keys = ["site_id", "scenario_name", *extra]
     overlaps = (F.col("_f") < F.col("period_end")) & (F.col("_t").isNull() | (F.col("_t") > F.col("period_start")))
     picked = base.join(standing, "import_tariff_code", "left").groupBy(*keys).agg(
@@ -189,7 +189,7 @@ def scenario_half_hour_prices(measured: DataFrame, codes: DataFrame, scenario_ra
 
 
 def scenario_rate_validation(codes: DataFrame, scenario_rates: DataFrame) -> DataFrame:
-    """Missing, repeated and overlapping unit rates of every scenario tariff code in use."""
+    """Missing, repeated and overlapping unit rates of every scenario tariff code in use; a missing one has 0 rows."""
     wanted = codes.select(F.col("import_tariff_code").alias("tariff_code"), F.lit("import").alias("direction")).unionByName(
         codes.select(F.col("export_tariff_code").alias("tariff_code"), F.lit("export").alias("direction"))).distinct()
     unit = scenario_rates.filter(F.col("rate_kind") == "unit").select("tariff_code", "valid_from", "valid_to",

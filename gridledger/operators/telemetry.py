@@ -112,8 +112,6 @@ def normalize_telemetry(payloads: DataFrame, zoned_sites: DataFrame) -> DataFram
         "arrival_id", "site_id", "received_at", "timezone", "_doc",
         F.when(root_is_object, F.when(result_field.isNull(), doc).otherwise(result_field)).alias("_res"),
         F.try_variant_get(doc, "$.success", "boolean").alias("_success"),
-        F.try_variant_get(doc, "$.code", "string").alias("_code"),
-        F.try_variant_get(doc, "$.errorCode", "string").alias("_error_code"),
     )
     rows = rows.withColumn("_result_is_object", F.coalesce(
         F.schema_of_variant("_res").startswith("OBJECT"), F.lit(False))).withColumn("_f", alias_fields(F.col("_res")))
@@ -122,9 +120,7 @@ def normalize_telemetry(payloads: DataFrame, zoned_sites: DataFrame) -> DataFram
     rows = rows.select(
         "*", observation_time(F.col("_time"), F.col("timezone")).alias("observation_timestamp"),
         _number(F.col("_battery")).alias("_battery_n"), _number(F.col("_grid")).alias("_grid_n"))
-    api_error = (F.coalesce(F.col("_success") == F.lit(False), F.lit(False))
-                 | F.coalesce(~F.col("_error_code").isin("", "0", "false"), F.lit(False))
-                 | F.coalesce(F.col("_code") != "0", F.lit(False)))
+    api_error = F.coalesce(F.col("_success") == F.lit(False), F.lit(False))
     ts, received = F.col("observation_timestamp"), F.col("received_at")
     reason = (
         F.when(F.col("_doc").isNull(), "malformed_payload")

@@ -167,12 +167,8 @@ def latest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFra
 
 
 def upsert_latest(target: DataFrame | None, batch: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Last write wins per key: the batch's latest row per key replaces the stored one."""
-    latest = latest_per_key(batch, key, order)
-    if target is None:
-        return latest
-    kept = target.join(latest.select(*key), key, "left_anti")
-    return kept.unionByName(latest.select(*target.columns))
+    """One row per key, the latest of those stored in ``target`` and those of the batch, in whichever order batches come."""
+    return latest_per_key(batch if target is None else target.unionByName(batch), key, order)
 
 
 def yield_benchmarks(payloads: DataFrame, sites: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Live telemetry, rates in force, the delayed public snapshot and the monthly public summary.
 
-Module functions take ``(spark, tables_dir)`` plus an explicit moment
-(``now`` or ``today``); nothing reads the clock.  The defaults sit just after
-the landed history so the tables are reproducible.
+Module functions take ``(spark, tables_dir)`` plus a moment (``now`` or
+``today``); nothing reads the clock.  Left out, the moment follows from the data: when
+the last payload arrived, or the day after the last measured one.
 """
 
 from __future__ import annotations
@@ -24,12 +24,13 @@ from gridledger.session import materialize, output_folder, state_folder, use_utc
 from gridledger.sources.tables import Tables
 from gridledger.streaming.sinks import append_if_absent, read_if_exists
 
-# Default moments: the last day of the landed history, and a day in the month after it.
-DEFAULT_NOW = "2025-12-31 12:00:00"
-DEFAULT_TODAY = "2026-01-15"
 DEFAULT_DELAY_MINUTES = 30
 
 
+def last_arrival(payloads: DataFrame) -> str | None:
+    return payloads.agg(F.max("received_at").cast("string").alias("at")).first()["at"]
+
+
 class LiveJob:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = use_utc(spark)
@@ -74,6 +75,17 @@ class LiveJob:
             "site_id", "direction", "tariff_code", F.col("moment").alias("captured_at"), "product_code", "current_rate_p_per_kwh",
             "current_valid_from", "current_valid_to", "next_rate_p_per_kwh", "next_valid_from")
 
+    @cached_property
+    def last_telemetry(self) -> str | None:
+        """When the last telemetry arrived."""
+        return last_arrival(self.tables.telemetry_payloads)
+
+    @cached_property
+    def day_after_history(self) -> str:
+        """The day after the last measured one, so that the month before it is the last complete one."""
+        last = self.payback.financial.ingest.canonical.agg(F.date_add(F.max("date"), 1).cast("string").alias("day")).first()["day"]
+        return last or "1970-01-01"
+
     def rates_at(self, now) -> DataFrame:
         return lv.current_and_next_rates(self.agreements, self.rates, now)
 
@@ -117,8 +129,10 @@ def latest_observation(spark: SparkSession, tables_dir: str, cutoff: str | None
         "yield_today_kwh")
 
 
-def current_and_next_rates(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
-    return LiveJob(spark, tables_dir).rates_at(now)
+def current_and_next_rates(spark: SparkSession, tables_dir: str, now: str | None = None) -> DataFrame:
+    """Rates in force and next ones of every site at ``now``, by default the last account refresh of any site."""
+    job = LiveJob(spark, tables_dir)
+    return job.rates_at(now or last_arrival(job.tables.account_payloads))
 
 
 def current_and_next_rates_default_moment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,8 +165,7 @@ def live_snapshot_gate(spark: SparkSession, tables_dir: str, now: str | None = N
     text looks private is held too, with what was found.
     """
     job = LiveJob(spark, tables_dir)
-    if now is None:
-        now = job.tables.telemetry_payloads.agg(F.max("received_at").cast("string").alias("at")).first()["at"]
+    now = now or job.last_telemetry
     job.payback.as_of_month = now and now[:7]
     lifetime, payback = materialize(job.lifetime), materialize(job.payback_summary)
     delayed = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {DEFAULT_DELAY_MINUTES} MINUTES")
@@ -168,27 +181,31 @@ def live_snapshot_gate(spark: SparkSession, tables_dir: str, now: str | None = N
     return gate
 
 
-def delayed_live_snapshot(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW,
+def delayed_live_snapshot(spark: SparkSession, tables_dir: str, now: str | None = None,
                           delay_minutes: int = DEFAULT_DELAY_MINUTES) -> DataFrame:
-    return LiveJob(spark, tables_dir).snapshot(now, delay_minutes)[0]
+    """Public snapshot of every site as of some minutes before ``now``, by default when the last telemetry arrived."""
+    job = LiveJob(spark, tables_dir)
+    return job.snapshot(now or job.last_telemetry, delay_minutes)[0]
 
 
-def _summary(job: LiveJob, reporting_month: str | None, today: str) -> tuple[str, DataFrame]:
+def _summary(job: LiveJob, reporting_month: str | None, today: str | None) -> tuple[str, str, DataFrame]:
+    """The month reported on, the day of the report, and the summary."""
+    today = today or job.day_after_history
     month = reporting_month or lv.previous_month(today)
-    return month, job.monthly_summary(month, today)
+    return month, today, job.monthly_summary(month, today)
 
 
 def summary_change_fields(spark: SparkSession, tables_dir: str, reporting_month: str | None = None,
-                          today: str = DEFAULT_TODAY) -> DataFrame:
+                          today: str | None = None) -> DataFrame:
     """Material fields changed since the summary published for the month before."""
     job = LiveJob(spark, tables_dir)
-    month, new = _summary(job, reporting_month, today)
+    month, today, new = _summary(job, reporting_month, today)
     stored = job.monthly_summary(lv.previous_month(month + "-01"), today)
     return lv.changed_fields(stored, new, ["site_id"], lv.MONTHLY_SUMMARY_FIELDS)
 
 
 def public_summary_job(spark: SparkSession, tables_dir: str, reporting_month: str | None = None,
-                       today: str = DEFAULT_TODAY, state_dir: str | None = None) -> DataFrame:
+                       today: str | None = None, state_dir: str | None = None) -> DataFrame:
     """Monthly public summary with publication gates and change detection.
 
     Without ``state_dir`` the stored summary is the one built for the month
@@ -196,7 +213,7 @@ def public_summary_job(spark: SparkSession, tables_dir: str, reporting_month: st
     rows that pass every gate and changed materially are appended.
     """
     job = LiveJob(spark, tables_dir)
-    month, new = _summary(job, reporting_month, today)
+    month, today, new = _summary(job, reporting_month, today)
     gated = lv.publication_gate(new, lv.MONTHLY_SUMMARY_FIELDS, pv.PRIVATE_TEXT)
     stored = read_if_exists(spark, f"{state_dir}/published") if state_dir else None
     if stored is None:

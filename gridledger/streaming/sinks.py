@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Landed files taken into one micro-batch, so that a backlog is worked off in pieces.
+FILES_PER_BATCH = 256
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:

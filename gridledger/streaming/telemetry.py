@@ -20,7 +20,7 @@ from gridledger.operators import sites as st
 from gridledger.operators import telemetry as tm
 from gridledger.session import materialize, state_folder, use_utc
 from gridledger.sources.tables import read_table, stream_path
-from gridledger.streaming.sinks import append_if_absent, read_if_exists
+from gridledger.streaming.sinks import FILES_PER_BATCH, append_if_absent, read_if_exists
 
 KEY = ["site_id", "observation_timestamp"]
 
@@ -57,7 +57,7 @@ def store_telemetry_batch(batch: DataFrame, sites: DataFrame, root: str) -> None
 
 def _telemetry_stream(spark: SparkSession, tables_dir: str):
     schema = read_table(spark, tables_dir, "telemetry_payloads").schema
-    return spark.readStream.schema(schema).parquet(stream_path(tables_dir, "telemetry_payloads"))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(stream_path(tables_dir, "telemetry_payloads"))
 
 
 def run_telemetry_stream(spark: SparkSession, tables_dir: str, root: str, on_batch=None) -> None:

@@ -2,9 +2,8 @@
 
 Each micro-batch is normalised and loaded key by key: forecast runs, forecast
 hours, observations and satellite rows are inserted once per key (replays add
-nothing, backfills of any age are accepted, so there is no watermark), yield
-benchmarks are kept as an append-only log whose latest row per site is the
-current benchmark, and payloads are stored only after coordinates are removed.
+nothing, backfills of any age are accepted, so there is no watermark), a site's
+yield benchmark is replaced as newer ones arrive, and payloads are stored only after coordinates are removed.
 The checkpoint makes a restart resume where the last committed batch ended;
 the key-based loads make a repeated batch harmless.
 """
@@ -18,11 +17,16 @@ from gridledger.operators import privacy as pv
 from gridledger.operators import sites as st
 from gridledger.operators import weather as wx
 from gridledger.session import state_folder, use_utc
+from gridledger.sources.commits import VersionedTable
 from gridledger.sources.tables import read_table, stream_path
-from gridledger.streaming.sinks import append_if_absent, read_if_exists
+from gridledger.streaming.sinks import FILES_PER_BATCH, append_if_absent
 
-TABLES = ("forecast_runs", "forecast_hours", "weather_observations", "satellite_irradiance",
-          "yield_benchmark_log", "payloads")
+
+def store_benchmarks(rows: DataFrame, root: str) -> None:
+    """Replace the stored benchmark of every site for which ``rows`` hold a newer one."""
+    if not rows.isEmpty():
+        table = VersionedTable(rows.sparkSession, f"{root}/yield_benchmarks")
+        table.replace(wx.upsert_latest(table.read(), rows, ["site_id"], ["retrieved_at", "payload_id"]))
 
 
 def store_weather_batch(batch: DataFrame, sites: DataFrame, root: str) -> None:
@@ -36,18 +40,15 @@ def store_weather_batch(batch: DataFrame, sites: DataFrame, root: str) -> None:
                          ["site_id", "interval_start_utc"])
         append_if_absent(spark, f"{root}/satellite_irradiance", wx.satellite_irradiance(batch, sites),
                          ["site_id", "interval_start_utc"])
-        append_if_absent(spark, f"{root}/yield_benchmark_log", wx.benchmark_rows(batch), ["site_id", "payload_id"])
+        store_benchmarks(wx.benchmark_rows(batch), root)
         append_if_absent(spark, f"{root}/payloads", pv.sanitize_weather_payloads(batch), ["payload_id"])
     finally:
         batch.unpersist()
 
 
 def current_benchmarks(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest logged benchmark per site (last write wins)."""
-    log = read_if_exists(spark, f"{root}/yield_benchmark_log")
-    if log is None:
-        return None
-    return wx.latest_per_key(log, ["site_id"], ["retrieved_at", "payload_id"]).drop("payload_id")
+    """The stored benchmark of every site; None before the first."""
+    return VersionedTable(spark, f"{root}/yield_benchmarks").read()
 
 
 def run_weather_collection(spark: SparkSession, tables_dir: str, root: str) -> None:
@@ -55,7 +56,7 @@ def run_weather_collection(spark: SparkSession, tables_dir: str, root: str) -> N
     use_utc(spark)
     schema = read_table(spark, tables_dir, "weather_payloads").schema
     sites = st.zoned_sites(read_table(spark, tables_dir, "sites"))
-    stream = spark.readStream.schema(schema).parquet(stream_path(tables_dir, "weather_payloads"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(stream_path(tables_dir, "weather_payloads"))
     query = (stream.writeStream
              .foreachBatch(lambda df, _batch_id: store_weather_batch(df, sites, root))
              .option("checkpointLocation", f"{root}/_checkpoint")
