@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import cache
 from itertools import accumulate, pairwise
 from operator import add
 
@@ -21,19 +20,21 @@ from pyspark.sql import DataFrame
 from tokenizers.models import BPE
 
 from gridledger.llm.tokenizers import TokenizerFile
-from gridledger.llm.word_columns import ColumnEncoder, laid_out, text_blocks
+from gridledger.llm.word_columns import ColumnEncoder, laid_out
 
 
 class FragmentEncoder(ColumnEncoder):
     """Encodes columns of texts, cutting each word wherever no token can span two bytes."""
 
+    block_bytes = 1 << 23
+
     def __init__(self, file: TokenizerFile):
         super().__init__(file)
         parts = json.loads(file.content)
         self.special = [t["content"] for t in parts["added_tokens"]]
         vocab, end = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parts["model"]["merges"]]
-        self.inner, self.last = BPE(vocab, merges), BPE(vocab, merges, end_of_word_suffix=end)
+        self.inner, self.last = BPE(vocab, merges), self.tokenizer.model
         spelled = [t.removesuffix(end) for t in vocab if t not in self.special]
         self.joined = {t[i:i + 2] for t in spelled for i in range(len(t) - 1)}
 
@@ -69,7 +70,8 @@ class FragmentEncoder(ColumnEncoder):
         return found
 
     def plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return laid_out([self.encode_piece(w) for w in " ".join(words).lower().split(" ")])
+        spelled = self.plain.pre_tokenizer.pre_tokenize_str(" ".join(words))
+        return laid_out([self.encode_piece(w) for w, _ in spelled])
 
     def other_ids(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return laid_out(self.encode_words(stretches))
@@ -78,11 +80,6 @@ class FragmentEncoder(ColumnEncoder):
         return self.tokenizer.decode(ids, skip_special_tokens=False)
 
 
-@cache
-def _encoder(file: TokenizerFile) -> FragmentEncoder:
-    return FragmentEncoder(file)
-
-
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, token_ids, decoded`` for every row of ``docs(doc_id, text)``.
 
@@ -94,10 +91,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(TokenizerFile.read(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = FragmentEncoder(shared.value)  # gone with the task, so that idle workers hold no vocabulary
         for batch in batches:
-            for part in text_blocks(batch.column(1)):
-                ids, counts = encoder.encode(batch.column(1)[part])
+            for part, ids, counts in encoder.encode(batch.column(1)):
                 offsets = np.r_[0, np.cumsum(counts)].astype(np.int32)
                 decoded = [encoder.decode(ids[a:b].tolist()) for a, b in pairwise(offsets.tolist())]
                 yield pa.RecordBatch.from_arrays(

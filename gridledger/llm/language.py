@@ -134,7 +134,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
     return found.select("doc_id", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def clearly_in_language(scored: DataFrame) -> DataFrame:
+def clearly_in_language(scored: DataFrame, found: str = "found") -> DataFrame:
     """The rows of ``scored(text, lang, found)`` whose text fits the language that ``language_of`` has ``found``.
 
     Scores grow with the number of letters, so a text is measured against the
@@ -143,14 +143,14 @@ def clearly_in_language(scored: DataFrame) -> DataFrame:
     them decides; without one the text stays.  Texts without letters go.
     """
     size = F.floor(F.log2(F.length(F.regexp_replace("text", r"\P{L}+", "")) + 1)).cast("int")
-    quartiles = F.percentile_approx("found.score", F.array(F.lit(0.25), F.lit(0.5)), F.lit(10_000))
-    usual = (scored.where(F.col("lang").isNotNull() & (F.col("found.lang") != UNKNOWN))
-             .groupBy(F.col("found.lang").alias("__lang"), size.alias("__size")).agg(quartiles.alias("q"), F.count(F.lit(1)).alias("n")))
+    quartiles = F.percentile_approx(f"{found}.score", F.array(F.lit(0.25), F.lit(0.5)), F.lit(10_000))
+    usual = (scored.where(F.col("lang").isNotNull() & (F.col(f"{found}.lang") != UNKNOWN))
+             .groupBy(F.col(f"{found}.lang").alias("__lang"), size.alias("__size")).agg(quartiles.alias("q"), F.count(F.lit(1)).alias("n")))
     floor = F.when(F.col("n") >= LEAST_TEXTS, F.col("q")[1] - SPREADS * (F.col("q")[1] - F.col("q")[0]))
     sizes = usual.select("__lang").distinct().select("__lang", F.explode(F.sequence(F.lit(0), F.lit(31))).alias("__size"))
     smaller = Window.partitionBy("__lang").orderBy("__size")
     floors = sizes.join(usual.select("__lang", "__size", floor.alias("floor")), ["__lang", "__size"], "left").select(
         "__lang", "__size", F.last("floor", ignorenulls=True).over(smaller).alias("__floor"))
-    judged = scored.where(F.col("found.lang") != UNKNOWN).withColumns({"__lang": F.col("found.lang"), "__size": size}).join(
+    judged = scored.where(F.col(f"{found}.lang") != UNKNOWN).withColumns({"__lang": F.col(f"{found}.lang"), "__size": size}).join(
         F.broadcast(floors), ["__lang", "__size"], "left")
-    return judged.where(F.col("found.score") >= F.coalesce("__floor", F.lit(0.0))).select(*scored.columns)
+    return judged.where(F.col(f"{found}.score") >= F.coalesce("__floor", F.lit(0.0))).select(*scored.columns)

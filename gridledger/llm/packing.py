@@ -9,7 +9,7 @@ packed again by ever fewer tasks, so that only the very last sequence is not ful
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.tokenizers import TokenizerFile
-from gridledger.llm.word_columns import ColumnEncoder, text_blocks
+from gridledger.llm.word_columns import ColumnEncoder
 from gridledger.session import materialize
 
 OPEN_WINDOWS = 16
@@ -82,11 +82,6 @@ class Packer:
         yield from left
 
 
-@cache
-def _encoder(file: TokenizerFile) -> ColumnEncoder:
-    return ColumnEncoder(file)
-
-
 def _rows(windows: list[list[Piece]], first: int, task: int, is_open: bool, schema: pa.Schema) -> pa.RecordBatch:
     """One row for each piece of ``windows``, which are numbered from ``first``."""
     pieces = [(piece, number, offset) for number, window in enumerate(windows, first)
@@ -116,11 +111,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
                           ("sequence_id", pa.int64()), ("offset", pa.int64()), ("open", pa.bool_()), ("task", pa.int64())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, encoder, task, number = Packer(length, open_windows), _encoder(shared.value), None, 0
+        packer, encoder, task, number = Packer(length, open_windows), ColumnEncoder(shared.value), None, 0
         for batch in batches:
             task = batch.column(2)[0].as_py()
-            for part in text_blocks(batch.column(1)):
-                ids, counts = encoder.encode(batch.column(1)[part])
+            for part, ids, counts in encoder.encode(batch.column(1)):
                 ends = np.cumsum(counts)
                 full = []
                 for doc, end, count in zip(batch.column(0)[part].to_pylist(), ends.tolist(), counts.tolist(), strict=True):

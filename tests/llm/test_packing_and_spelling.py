@@ -6,11 +6,13 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridledger.llm import packing, spelling, word_columns
+from gridledger.llm import bpe, packing, spelling, word_columns
+from gridledger.llm.tokenizers import TokenizerFile
 
 # Made up: white space of all kinds, special tokens inside text, combining marks, marks next to letters, and long texts.
 TEXTS = [None, "", "  ", "<|endoftext|>x<|startoftext|> a<|endoftext|>", "a\x1cb! \x1c!\x85c d e　f\x0b g", "don't CAN'T 'll 123. ́a é,",
@@ -20,7 +22,6 @@ TEXTS = [None, "", "  ", "<|endoftext|>x<|startoftext|> a<|endoftext|>", "a\x1cb
 @pytest.mark.parametrize("length", [16, 2048])
 def test_every_token_is_packed_once(spark, monkeypatch, length):
     monkeypatch.setattr(packing, "MERGED_TASKS", 3)
-    monkeypatch.setattr(word_columns, "BLOCK_BYTES", 40)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
     texts = [*TEXTS, *(" ".join(f"word{i * k % 97}" for k in range(i % 50)) for i in range(200))]
@@ -41,6 +42,19 @@ def test_every_token_is_packed_once(spark, monkeypatch, length):
     assert packing.pack_documents(docs.limit(0), path, 1).count() == 0
 
 
+@pytest.mark.parametrize("kind", [word_columns.ColumnEncoder, bpe.FragmentEncoder])
+def test_columns_are_encoded_alike_in_small_blocks(monkeypatch, kind):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(kind, "block_bytes", 90)
+    monkeypatch.setattr(word_columns, "LAID_STRETCHES", 5)
+    monkeypatch.setattr(word_columns, "STRETCHES_A_CALL", 3)
+    texts, whole, found = [*TEXTS, *TEXTS], Tokenizer.from_file(path), []
+    for part, ids, counts in kind(TokenizerFile.read(path)).encode(pa.array(texts)):
+        assert part.start == len(found) and part.stop - part.start == len(counts)
+        found += [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_pieces_go_where_they_fit_best():
     packer = packing.Packer(10, 2)
     piece = lambda doc, n: packing.Piece(doc, 0, np.arange(n, dtype=np.uint32), n)
@@ -71,11 +85,19 @@ def brute_force(occurrences, least_letters, least_n, times):
     return {w: (forms[w], root(w), n[w], counts[w], n.get(forms[w])) for w in n}
 
 
+def test_a_branch_is_searched_alike_in_small_blocks(monkeypatch):
+    rng = np.random.default_rng(8)
+    words = sorted({"".join(rng.choice(list("abcde"), size=rng.integers(3, 7))) for _ in range(500)})
+    branch = pa.table({"word": words, "n": rng.integers(2, 90, len(words)), "home": rng.random(len(words)) < 0.7})
+    whole = spelling.near_words(branch)
+    monkeypatch.setattr(spelling, "BLOCK_NODES", 7)
+    monkeypatch.setattr(spelling, "BLOCK_PAIRS", 5)
+    assert len(whole) > 100 and spelling.near_words(branch).equals(whole)
+
+
 @pytest.mark.parametrize("branch_words", [1, 50, 100_000])
 def test_spellings_match_all_pairs(spark, monkeypatch, branch_words):
     monkeypatch.setattr(spelling, "BRANCH_WORDS", branch_words)
-    monkeypatch.setattr(spelling, "BLOCK_NODES", 64)
-    monkeypatch.setattr(spelling, "BLOCK_PAIRS", 64)
     rng = np.random.default_rng(5)
     # Made-up words: few letters, so that many are near each other, some with repeated letters or from other alphabets.
     words = ["".join(rng.choice(list("abené日\U0001f600"), p=[.3, .2, .2, .1, .1, .05, .05], size=rng.integers(2, 7))) for _ in range(400)]
