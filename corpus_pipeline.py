@@ -24,9 +24,8 @@ def row_key() -> Column:
 
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the labelled languages; texts without letters, in other languages and of mere junk go."""
-    own = docs.select("text", "lang", F.struct("*").alias("__row"))  # its columns may have any name
     found = language.language_of(F.col("text"), language.fit_profiles(docs))
-    return language.clearly_in_language(materialize(own.select("*", found.alias("found")))).select("__row.*")
+    return language.clearly_in_language(materialize(docs.select("*", found.alias("__found"))), "__found").select(*docs.columns)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
