@@ -88,10 +88,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("own.modified").isNotNull(), F.col("own.modified").eqNullSafe(F.col("found.modified"))).otherwise(True)
     outcome = F.when(F.col("found").isNull(), "no_response").when(agree, "resolved").otherwise("changed")
 
-    # Only a resolved revisit looks for content, and only responses that stand for one keep theirs.
+    # Only a resolved revisit looks for content; the others look for their own key, which no response has, so that they
+    # are spread over all tasks.
     source = F.when(F.col("outcome") == "resolved", F.col("found.key")).alias("source")
     revisits = captures.where("revisit").select("key", "record_id", F.col("fields").alias("update")).join(
-        matched.withColumn("outcome", outcome).select("key", F.col("found.record_id").alias("response_id"), "outcome", source), "key", "left")
+        matched.withColumn("outcome", outcome).select("key", F.col("found.record_id").alias("response_id"), "outcome", source), "key", "left").withColumn(
+        "source", F.coalesce("source", "key"))
     responses = records.where("record_type = 'response'").select(
         F.col("key").alias("source"), header_fields(F.col("header")).alias("stored"), "content").dropDuplicates(["source"])
     return revisits.join(responses, "source", "left").select(

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def _squared_lengths(apart: np.ndarray) -> list[Decimal | None]:
 
 
 def _rows_by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
-    lengths = pa.compute.list_value_length(batch.column("vector")).to_numpy()
+    lengths = pc.list_value_length(batch.column("vector")).to_numpy()
     for size in np.unique(lengths):
         part = batch.filter(pa.array(lengths == size))
         for start in range(0, len(part), BLOCK_ROWS):
