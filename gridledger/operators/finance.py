@@ -185,6 +185,30 @@ def monthly_financial_summary(valued: DataFrame, grain: str = "month") -> DataFr
     )
 
 
+def monthly_bills(priced: DataFrame, zoned_sites: DataFrame) -> DataFrame:
+    """What grid electricity cost each site per local month, less export income, and what it would have cost without solar.
+
+    ``priced`` are measured half-hours with the rates in force.  Only those with an import rate enter
+    the sums, so a month without any has NULL there.  Export without a rate earns nothing.
+    """
+    import_rate, export_rate = F.col("import_rate_p_per_kwh"), F.col("export_rate_p_per_kwh")
+    total = lambda value: F.sum(F.when(import_rate.isNotNull(), value))
+    local_start = utc_to_local(F.col("settlement_start_utc"), F.col("timezone"))
+    sums = (priced.join(zoned_sites.select("site_id", "timezone"), "site_id")
+            .groupBy("site_id", F.date_format(local_start, "yyyy-MM").alias("period")).agg(
+                F.count(F.lit(1)).alias("half_hours"), F.count(import_rate).alias("priced_half_hours"),
+                total(F.col("grid_import_kwh") * import_rate / 100).alias("import_cost_gbp"),
+                total(F.coalesce(F.col("grid_export_kwh") * export_rate / 100, F.lit(0.0))).alias("export_income_gbp"),
+                total(F.when(export_rate.isNull(), F.col("grid_export_kwh")).otherwise(0.0)).alias("unpaid_export_kwh"),
+                total(F.col("household_demand_kwh") * import_rate / 100).alias("cost_without_solar_gbp"),
+                total(F.col("grid_import_kwh")).alias("_imported")))
+    net = F.col("import_cost_gbp") - F.col("export_income_gbp")
+    return sums.select(
+        "site_id", "period", "half_hours", "priced_half_hours", "import_cost_gbp", "export_income_gbp", "unpaid_export_kwh",
+        net.alias("net_cost_gbp"), "cost_without_solar_gbp", (F.col("cost_without_solar_gbp") - net).alias("saving_gbp"),
+        F.try_divide(F.col("import_cost_gbp") * 100, "_imported").alias("average_import_price_p_per_kwh"))
+
+
 def uncovered_export_estimate(valued: DataFrame) -> DataFrame:
     """Export during agreements without a rate, valued at the lowest matched export rate."""
     agg = valued.groupBy("site_id").agg(

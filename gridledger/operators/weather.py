@@ -284,3 +284,22 @@ def forecast_revisions(hours: DataFrame, runs: DataFrame) -> DataFrame:
     return joined.withColumn("revision_w_m2", F.abs(ghi - F.lag(ghi).over(order))).filter(
         F.col("revision_w_m2").isNotNull()).select(
         "site_id", "source", "model", "target_time_utc", "run_id", "issue_time_utc", "revision_w_m2")
+
+
+def weather_adjusted_generation(hourly: DataFrame, observations: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each site's daily generation against what the observed sunshine allowed, and against the site's usual ratio of the two.
+
+    Only hours with both values count.  A low relative performance on a sunny day points to the panels, not the weather.
+    """
+    sunshine = observations.select("site_id", F.col("interval_start_utc").alias("hour_utc"),
+                                   (F.col("global_horizontal_irradiance_w_m2") / 1000).alias("_sun"))
+    capacity = sites.select("site_id", F.col("installed_capacity_kwp").cast("double").alias("_kwp"))
+    hours = hourly.filter("actual_generation_kwh IS NOT NULL").join(sunshine.filter("_sun IS NOT NULL"), ["site_id", "hour_utc"])
+    days = hours.join(capacity, "site_id").groupBy("site_id", F.to_date("hour_utc").alias("date_utc")).agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("actual_generation_kwh").alias("generation_kwh"),
+        F.sum(F.col("_sun") * F.col("_kwp")).alias("expected_kwh"))
+    ratio = F.when(F.col("expected_kwh") > 0, F.col("generation_kwh") / F.col("expected_kwh"))
+    typical = F.median("performance_ratio").over(Window.partitionBy("site_id"))
+    relative = F.when(F.col("typical_ratio") > 0, F.col("performance_ratio") / F.col("typical_ratio") * 100)
+    return days.withColumn("performance_ratio", ratio).withColumn("typical_ratio", typical).withColumn(
+        "relative_performance_percentage", relative)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridledger.operators import finance as fin
 from gridledger.operators import quality as q
 from gridledger.operators import rates as rt
+from gridledger.operators import scenarios as sc
 from gridledger.operators import sites as st
 from gridledger.operators.events import union_events
 from gridledger.plans.ingest import WorkbookIngest
@@ -188,6 +189,16 @@ def half_hour_benefit_job(spark: SparkSession, tables_dir: str, output_dir: str
     return spark.read.parquet(paths["half_hours"]).select(*fin.HALF_HOUR_COLUMNS)
 
 
+def electricity_bill_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return every valid site's monthly electricity bill under its own tariffs, without standing charges."""
+    job = FinancialJob(spark, tables_dir)
+    sites = st.valid_sites(job.tables.sites)
+    measured = sc.measured_half_hours(job.ingest.canonical, sites)
+    path = f"{output_folder(spark, 'electricity_bills', output_dir)}/monthly_bills"
+    fin.monthly_bills(fin.asof_rates(measured, job.clipped), sites).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def rate_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of each site's measured history whose tariff rates have to be fetched again."""
     job = FinancialJob(spark, tables_dir)

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.operators import batteries as bt
 from gridledger.operators import feeds as fd
 from gridledger.operators import live as lv
 from gridledger.operators import privacy as pv
@@ -234,6 +235,14 @@ def public_summary_job(spark: SparkSession, tables_dir: str, reporting_month: st
     return result
 
 
+def battery_performance_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return how each site's battery was used per local day."""
+    job = LiveJob(spark, tables_dir)
+    path = f"{output_folder(spark, 'battery_performance', output_dir)}/daily_battery_use"
+    bt.daily_battery_use(job.stored, job.zoned_sites).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def feed_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which sites stopped delivering data, per feed."""
     job = LiveJob(spark, tables_dir)

@@ -116,3 +116,9 @@ def daily_forecast_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = WeatherJob(spark, tables_dir)
     return wx.forecast_revisions(job.hours, job.runs)
+
+
+def weather_adjusted_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily generation of every site compared with what that day's observed sunshine allowed."""
+    job = WeatherJob(spark, tables_dir)
+    return wx.weather_adjusted_generation(job.hourly_generation, job.observations, job.tables.sites)
