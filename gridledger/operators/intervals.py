@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.operators.events import to_events, union_events
+from gridledger.operators.events import to_events
 from gridledger.operators.workbooks import MEASURES
 
 ROLLBACK_SUFFIX = ":counter_rollback"
@@ -81,17 +81,18 @@ def counter_intervals(deduped: DataFrame) -> DataFrame:
 def counter_event_rows(differenced: DataFrame) -> DataFrame:
     """Unaggregated counter events: midnight resets, rollbacks and zero-duration baselines."""
     at_midnight = F.col("interval_end") == F.col("date").cast("timestamp_ntz")
-    per_measure = []
+
+    def event(condition, event_type, severity, measure=None):
+        return F.when(condition, F.struct(F.lit(event_type).alias("event_type"), F.lit(severity).alias("severity"),
+                                          F.lit(measure).cast("string").alias("field")))
+
+    found = [event(F.col("_zero"), "zero_duration_daily_baseline", "warning")]
     for m in MEASURES:
-        resets = differenced.filter(at_midnight & F.col(f"_reading_{m}").isNotNull())
-        per_measure.append(to_events(resets, "midnight_reset", "info", source_filename="@source_filename",
-                                     event_time="@interval_end", field=m))
-        rollbacks = differenced.filter(F.col(f"_rb_{m}"))
-        per_measure.append(to_events(rollbacks, "counter_rollback", "warning", source_filename="@source_filename",
-                                     event_time="@interval_end", field=m))
-    baselines = to_events(differenced.filter("_zero"), "zero_duration_daily_baseline", "warning",
-                          source_filename="@source_filename", event_time="@interval_end")
-    return union_events(*per_measure, baselines)
+        found.append(event(at_midnight & F.col(f"_reading_{m}").isNotNull(), "midnight_reset", "info", m))
+        found.append(event(F.col(f"_rb_{m}"), "counter_rollback", "warning", m))
+    rows = differenced.select("site_id", "source_filename", "interval_end", F.explode(F.array_compact(F.array(*found))).alias("_e"))
+    return to_events(rows, "@_e.event_type", "@_e.severity", source_filename="@source_filename", event_time="@interval_end",
+                     field="@_e.field")
 
 
 def counter_events(differenced: DataFrame) -> DataFrame:
@@ -135,9 +136,9 @@ def canonical_columns(consolidated: DataFrame) -> DataFrame:
     )
 
 
-def overlap_events(consolidated: DataFrame) -> DataFrame:
+def overlap_events(canonical: DataFrame) -> DataFrame:
     """One 'overlapping_interval' warning per file contributing to a multi-file interval."""
-    members = consolidated.filter("_members >= 2").select(
+    members = canonical.filter(F.array_contains("quality_flags", OVERLAP_FLAG)).select(
         "site_id", "interval_end", F.explode("source_filenames").alias("source_filename"))
     return to_events(members, OVERLAP_FLAG, "warning", source_filename="@source_filename", event_time="@interval_end")
 

@@ -65,41 +65,38 @@ def _file_layout(files: DataFrame) -> DataFrame:
                         mode.alias("header_mode"), *positions)
 
 
+def _readable_by_position(rows: DataFrame) -> DataFrame:
+    """Files with seven columns whose first non-empty update-time cells (up to five) all parse."""
+    text = F.trim(F.get(F.col("cells"), 1))
+    filled = F.coalesce(text != "", F.lit(False))
+    in_order = Window.partitionBy("file_path").orderBy("row_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    probe = filled & (F.col("_rank") <= POSITION_PROBE_ROWS)
+    return (rows.withColumn("_rank", F.sum(filled.cast("int")).over(in_order)).groupBy("file_path").agg(
+        F.count_if(probe).alias("_probed"), F.count_if(probe & reading_time(text).isNull()).alias("_bad"),
+        F.max(F.size("cells")).alias("_width"))
+        .filter((F.col("_probed") > 0) & (F.col("_bad") == 0) & (F.col("_width") >= len(STANDARD_HEADER))).select("file_path"))
+
+
 def parse_workbooks(report_files: DataFrame, report_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed cumulative readings of every readable workbook, and one file_read_error per failed file.
 
-    Cells are taken by header name, or by position when the header row is blank,
-    the sheet has seven columns and the first non-empty update-time cells (up to
-    five) all parse.  Rows are joined to their file on ``file_path``; that one
-    shuffle also partitions the rows by file for every later per-file window.
+    Cells are taken by header name, or by position when the header row is blank
+    and the first rows look right.  Only files with a blank header are probed
+    for that; all other rows are parsed as they are scanned.
     """
     manifest = workbook_manifest(report_files)
     unreadable = manifest.filter(F.col("sheet_name").isNull())
     layout = _file_layout(manifest.filter(F.col("sheet_name").isNotNull()))
-
-    rows = report_rows.select("file_path", "row_number", "cells").join(layout, "file_path")
-    second = F.trim(F.get(F.col("cells"), 1))
-    second_filled = F.coalesce(second != "", F.lit(False))
-    by_file = Window.partitionBy("file_path")
-    in_order = by_file.orderBy("row_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_filled_rank", F.sum(second_filled.cast("int")).over(in_order))
-    probe = second_filled & (F.col("_filled_rank") <= POSITION_PROBE_ROWS)
-    rows = (
-        rows.withColumn("_probe_n", F.sum(probe.cast("int")).over(by_file))
-        .withColumn("_probe_bad", F.sum((probe & reading_time(second).isNull()).cast("int")).over(by_file))
-        .withColumn("_width", F.max(F.size("cells")).over(by_file))
-    )
-    positional_ok = (F.col("_probe_n") > 0) & (F.col("_probe_bad") == 0) & (F.col("_width") >= len(STANDARD_HEADER))
-    rows = rows.withColumn(
-        "_usable",
-        (F.col("header_mode") == "name") | ((F.col("header_mode") == "blank") & positional_ok),
-    )
+    cells = report_rows.select("file_path", "row_number", "cells")
+    named, blank = (layout.filter(F.col("header_mode") == mode) for mode in ("name", "blank"))
+    by_position = _readable_by_position(cells.join(blank.select("file_path"), "file_path"))
+    rows = cells.join(named.unionByName(blank.join(by_position, "file_path", "left_semi")), "file_path")
 
     def cell(i):
         return F.get(F.col("cells"), F.col(f"_pos_{i}"))
 
     non_blank = F.exists("cells", lambda c: F.coalesce(F.trim(c) != "", F.lit(False)))
-    readings = rows.filter(F.col("_usable") & non_blank).select(
+    readings = rows.filter(non_blank).select(
         "site_id",
         F.col("file_path").alias("source_filename"),
         F.col("content_sha256").alias("source_file_hash"),
@@ -108,10 +105,7 @@ def parse_workbooks(report_files: DataFrame, report_rows: DataFrame) -> tuple[Da
         *[lenient_number(cell(i + 2)).alias(m) for i, m in enumerate(MEASURES)],
     )
 
-    usable_files = rows.filter("_usable").select("file_path").distinct()
-    failed_layout = layout.join(usable_files, "file_path", "left_anti").filter(
-        F.col("header_mode").isin("invalid", "blank")
-    )
+    failed_layout = layout.filter(F.col("header_mode").isin("invalid", "blank")).join(by_position, "file_path", "left_anti")
     errors_from = unreadable.select("site_id", "file_path").unionByName(failed_layout.select("site_id", "file_path"))
     errors = to_events(errors_from, "file_read_error", "error", source_filename="@file_path",
                        message="unable to read workbook")

@@ -104,7 +104,7 @@ class WorkbookIngest:
             q.overlap_report_events(self.overlapping_reports),
             q.duplicate_events(self.duplicates),
             iv.counter_event_rows(self.differenced),
-            iv.overlap_events(self.consolidated),
+            iv.overlap_events(self.canonical),
         )
 
     def ingestion_summary(self, canonical: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
