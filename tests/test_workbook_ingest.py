@@ -76,8 +76,8 @@ def test_overlapping_files_consolidate(spark, table_folder):
 
 
 def test_blank_header_and_odd_rows(spark, table_folder):
-    # Odd rows: 'n/a' time, '--' and empty values, an all-empty row and whitespace around numbers.
-    odd = [("2026-04-03 00:00:00", 37.2, 40.0, 0.0, 40.08, 0.08), ("2026-04-03 00:05:00", " 37.3 ", "--", "", 0.1, 0.09),
+    # Odd rows, made up for the test: 'n/a' time, '--' and empty values, an all-empty row and whitespace around numbers.
+    odd = [("2025-02-11 07:40:00", 1.5, 1.4, 0.6, 2.3, 1.7), ("2025-02-11 07:45:00", " 1.9 ", "--", "", 2.4, 1.8),
            ("n/a", 1, 1, 1, 1, 1), ("", "", "", "", "", "")]
     named = workbook(1, "named.xlsx", odd)
     named[1][-1]["cells"] = [""] * 7
@@ -91,7 +91,7 @@ def test_blank_header_and_odd_rows(spark, table_folder):
     readings = ingest.workbook_readings(spark, folder)
     rows = readings.filter(F.col("source_filename").endswith("named.xlsx")).orderBy("row_number").collect()
     assert [r["row_number"] for r in rows] == [3, 4, 5]
-    assert rows[1]["pv_yield_kwh"] == 37.3
+    assert rows[1]["pv_yield_kwh"] == 1.9
     assert rows[1]["inverter_output_kwh"] is None and rows[1]["exported_energy_kwh"] is None
     assert rows[2]["timestamp"] is None
     assert readings.filter(F.col("source_filename").endswith("/blank.xlsx")).count() == 2
