@@ -84,45 +84,41 @@ def asof_rates(slots: DataFrame, rates: DataFrame, key: str = "site_id", directi
                start: str = "settlement_start_utc", end: str = "settlement_end_utc") -> DataFrame:
     """Backward as-of join of every slot to the rate in force for each direction.
 
-    Slots and rates are unioned and ordered by time within ``key`` (rates
-    before slots at equal times; among rates of one start, latest end with
-    NULL last, then highest value, sort last and win).  The last rate of each
-    direction is carried forward whole, so a NULL end is never mixed with an
-    older rate's value.  A rate applies only if it is open or lasts to the
-    slot's end; there is no fallback to an older rate.  One shuffle by ``key``.
+    The latest rate that starts at or before the slot counts; among rates of one
+    start it is the one with the latest end (NULL last), then the highest value, then the last tariff code.
+    It applies only if it is open or lasts to the slot's end; there is no fallback to an older rate.
+
+    Rates are carried forward in two steps: from day to day over each day's last
+    rate, which are few rows, and from slot to slot within a day.  So the history of one ``key``
+    is many groups, never one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rate_struct = F.struct(F.col("value_inc_vat").alias("value"), F.col("valid_to").alias("valid_to"),
-                           F.col("tariff_code").alias("tariff_code"))
-    slot_cols = [c for c in slots.columns if c not in keys]
-    slot_struct = F.struct(*[F.col(c) for c in slot_cols])
-    slot_type = slots.select(slot_struct.alias("s")).schema["s"].dataType
-    rate_type = rates.select(rate_struct.alias("r")).schema["r"].dataType
-    rate_rows = rates.select(
-        *keys, F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
-        F.col("valid_to").alias("_to"), F.col("value_inc_vat").alias("_v"),
-        *[F.when(F.col("direction") == d, rate_struct).alias(f"_{d}") for d in directions],
-        F.lit(None).cast(slot_type).alias("_slot"),
-    )
-    slot_rows = slots.select(
-        *keys, F.col(start).alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("timestamp").alias("_to"), F.lit(None).cast("double").alias("_v"),
-        *[F.lit(None).cast(rate_type).alias(f"_{d}") for d in directions],
-        slot_struct.alias("_slot"),
-    )
-    order = Window.partitionBy(*keys).orderBy(
-        "_t", "_kind", F.col("_to").asc_nulls_last(), F.col("_v").asc_nulls_first()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    both = rate_rows.unionByName(slot_rows)
-    for d in directions:
-        both = both.withColumn(f"_{d}", F.last(f"_{d}", ignorenulls=True).over(order))
-    out = both.filter(F.col("_kind") == 1).select(*keys, "_slot.*", *[f"_{d}" for d in directions])
+    rate = F.struct(F.col("value_inc_vat").alias("value"), "valid_to", "tariff_code")
+    rank = F.struct("valid_from", F.coalesce(F.unix_micros("valid_to"), F.lit(2**63 - 1)).alias("ends"), "value_inc_vat", "tariff_code")
+    own = {d: F.when(F.col("direction") == d, rank) for d in directions}
+    slot = F.struct(*[c for c in slots.columns if c not in keys])
+
+    rate_rows = rates.filter(F.col("valid_from").isNotNull()).select(
+        *keys, F.to_date("valid_from").alias("_day"), rank.alias("_rank"), *[F.when(own[d].isNotNull(), rate).alias(f"_{d}") for d in directions])
+    slot_rows = slots.select(*keys, F.to_date(start).alias("_day"), F.col(start).alias("_t"), slot.alias("_slot"))
+    closing = rates.filter(F.col("valid_from").isNotNull()).groupBy(*keys, F.to_date("valid_from").alias("_day")).agg(
+        *[F.max_by(rate, own[d]).alias(f"_{d}") for d in directions])
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = closing.unionByName(slot_rows.select(*keys, "_day").distinct(), allowMissingColumns=True).groupBy(*keys, "_day").agg(
+        *[F.first(f"_{d}", ignorenulls=True).alias(f"_{d}") for d in directions])
+    opening = days.select(*keys, "_day", *[F.last(f"_{d}", ignorenulls=True).over(earlier).alias(f"_open_{d}") for d in directions])
+
+    so_far = Window.partitionBy(*keys, "_day").orderBy(
+        F.coalesce("_t", "_rank.valid_from"), F.col("_slot").isNotNull(), "_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = rate_rows.unionByName(slot_rows, allowMissingColumns=True).withColumns(
+        {f"_{d}": F.last(f"_{d}", ignorenulls=True).over(so_far) for d in directions}).filter(F.col("_slot").isNotNull())
+    out = within.join(opening, [*keys, "_day"], "left")
+    columns = []
     for d in directions:
-        applies = F.col(f"_{d}.valid_to").isNull() | (F.col(f"_{d}.valid_to") >= F.col(end))
-        out = (out.withColumn(f"{d}_rate_p_per_kwh", F.when(applies, F.col(f"_{d}.value")))
-               .withColumn(f"{d}_tariff_code", F.when(applies, F.col(f"_{d}.tariff_code")))
-               .drop(f"_{d}"))
-    return out
+        found = F.coalesce(f"_{d}", f"_open_{d}")
+        applies = found["valid_to"].isNull() | (found["valid_to"] >= F.col(f"_slot.{end}"))
+        columns += [F.when(applies, found["value"]).alias(f"{d}_rate_p_per_kwh"), F.when(applies, found["tariff_code"]).alias(f"{d}_tariff_code")]
+    return out.select(*keys, "_slot.*", *columns)
 
 
 def export_agreement_windows(active: DataFrame) -> DataFrame:

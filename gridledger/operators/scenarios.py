@@ -4,9 +4,9 @@ Every site is priced under every scenario (a pair of import and export
 products).  Scenario prices are resolved once per tariff code on the set of
 half-hours that code is needed for, then joined back on (tariff, half-hour),
 so the as-of window never grows with the number of sites.  The battery
-backtest is the only order-dependent step and runs per (site, scenario,
-period) group in ``applyInPandas``; a group holds at most one period of
-half-hours (17,520 a year), whatever the fleet size.
+backtest is the only order-dependent step and runs per site in
+``applyInPandas``; a group holds the half-hours of its periods (17,520 a year)
+under every scenario, whatever the fleet size.
 """
 
 from __future__ import annotations
@@ -293,18 +293,25 @@ def replay_costs(priced: DataFrame, standing: DataFrame, keys: list[str]) -> Dat
 
 def bucket_shares(priced: DataFrame, keys: list[str], imp_kwh: str = "grid_import_kwh",
                   exp_kwh: str = "grid_export_kwh") -> DataFrame:
-    """Import share bought at or below the 25th rate percentile, export share sold at or above the 75th."""
-    rows = priced.filter("_priced")
-    thresholds = rows.groupBy(*keys).agg(
-        F.percentile("import_rate_p_per_kwh", 0.25).alias("_cheap"),
-        F.percentile("export_rate_p_per_kwh", 0.75).alias("_high"))
-    joined = rows.join(thresholds, keys)
-    agg = joined.groupBy(*keys).agg(
-        F.sum(imp_kwh).alias("_imp"), F.sum(F.when(F.col("import_rate_p_per_kwh") <= F.col("_cheap"), F.col(imp_kwh))).alias("_ci"),
-        F.sum(exp_kwh).alias("_exp"), F.sum(F.when(F.col("export_rate_p_per_kwh") >= F.col("_high"), F.col(exp_kwh))).alias("_he"))
-
-    def share(part: str, total: str) -> Column:
-        return F.when(F.col(total) > 0, F.bround(F.coalesce(F.col(part), F.lit(0.0)) / F.col(total) * 100, 4))
+    """Import share bought at or below the 25th rate percentile, export share sold at or above the 75th.
+
+    Half-hours are first counted per price, so the percentiles are taken over the prices of a group, weighted by
+    their counts, and the half-hours are read once.
+    """
+    side = lambda name, kwh: F.struct(F.lit(name).alias("side"), F.col(f"{name}_rate_p_per_kwh").alias("price"), F.col(kwh).alias("kwh"))
+    flows = priced.filter("_priced").select(*keys, F.explode(F.array(side("import", imp_kwh), side("export", exp_kwh))).alias("_f"))
+    prices = flows.groupBy(*keys, "_f.side", "_f.price").agg(F.count(F.lit(1)).alias("_n"), F.sum("_f.kwh").alias("_kwh"))
+    group = Window.partitionBy(*keys, "side")
+    bound = lambda share: F.percentile("price", share, F.col("_n")).over(group)
+    is_import = F.col("side") == "import"
+    marked = prices.withColumns({"_cheap": bound(0.25), "_high": bound(0.75)})
+    total = lambda chosen: F.sum(F.when(chosen, F.col("_kwh")))
+    agg = marked.groupBy(*keys).agg(
+        total(is_import).alias("_imp"), total(is_import & (F.col("price") <= F.col("_cheap"))).alias("_ci"),
+        total(~is_import).alias("_exp"), total(~is_import & (F.col("price") >= F.col("_high"))).alias("_he"))
+
+    def share(part: str, whole: str) -> Column:
+        return F.when(F.col(whole) > 0, F.bround(F.coalesce(F.col(part), F.lit(0.0)) / F.col(whole) * 100, 4))
 
     return agg.select(*keys, share("_ci", "_imp").alias("cheap_import_percentage"),
                       share("_he", "_exp").alias("high_value_export_percentage"))
@@ -321,38 +328,55 @@ BATTERY_OUT = T.StructType([
 ])
 
 
-def _dispatch_group(rows: pd.DataFrame) -> pd.DataFrame:
-    """Greedy battery rule over one site's priced half-hours under one scenario and period.
+def _dispatch_site(rows: pd.DataFrame) -> pd.DataFrame:
+    """Greedy battery rule over one site's priced half-hours, under all scenarios and periods at once.
 
-    Everything but the charge is known in advance, so the loop only carries the
-    charge from one half-hour to the next and notes what moved.
+    Every scenario and period is a lane.  Everything but the charge is known in
+    advance, so one pass over time carries the charges of all lanes from one half-hour to the next and notes what moved.
     """
-    rows = rows.sort_values("settlement_start_utc", kind="stable").reset_index(drop=True)
-    terms = rows.iloc[0]
+    lanes = ["scenario_name", "comparison_basis"]
+    rows = rows.sort_values([*lanes, "settlement_start_utc"], kind="stable").reset_index(drop=True)
+    terms, by_lane = rows.iloc[0], rows.groupby(lanes, sort=False, dropna=False)
     empty, full = (terms["usable_capacity_kwh"] * terms[c] / 100 for c in ("minimum_soc_percent", "maximum_soc_percent"))
     into, out_of = terms["eta_c"], terms["eta_d"]
     most_in, most_out = terms["charge_kw"] / 2, terms["discharge_kw"] / 2
-    balance = rows["generation_kwh"] - rows["household_demand_kwh"]
-    surplus, short = balance.clip(lower=0), (-balance).clip(lower=0)
+    balance = (rows["generation_kwh"] - rows["household_demand_kwh"]).to_numpy()
+    surplus, short = balance.clip(min=0), (-balance).clip(min=0)
     bought_at, sold_at = rows["import_rate_p_per_kwh"], rows["export_rate_p_per_kwh"]
-    cover = (bought_at >= bought_at.quantile(0.75)) & (short > 0)
-    buy = (bought_at <= bought_at.quantile(0.25)) & bool(terms["grid_charging_allowed"])
-    sell = (sold_at >= sold_at.quantile(0.75)) & bool(terms["battery_export_allowed"])
-
-    charge, moves = float(np.clip(terms["initial_soc_kwh"], empty, full)), []
-    for extra, lack, may_cover, may_buy, may_sell in zip(surplus, short, cover, buy, sell, strict=True):
-        solar = min(extra * into, most_in, full - charge)
-        covered = min(most_out, charge - empty, lack / out_of) if may_cover else 0.0
-        charge += solar - covered
-        grid = min(most_in, full - charge) if may_buy and extra - solar / into <= 0 else 0.0
-        charge += grid
-        sold = min(most_out, charge - empty) if may_sell and grid == 0 and lack - covered * out_of <= 0 else 0.0
-        charge -= sold
-        moves.append((solar, covered, grid, sold, charge))
-    solar, covered, grid, sold, level = np.array(moves).T
-    return rows[["site_id", "scenario_name", "comparison_basis", "settlement_start_utc"]].assign(
-        adjusted_import_kwh=(short - covered * out_of).clip(lower=0) + grid / into,
-        adjusted_export_kwh=(surplus - solar / into).clip(lower=0) + sold * out_of,
+    bound = lambda rate, share: by_lane[rate.name].quantile(share).to_numpy()[by_lane.ngroup()]
+    may_buy, may_sell = bool(terms["grid_charging_allowed"]), bool(terms["battery_export_allowed"])
+
+    # Rows by step, and within a step by lane: lanes that have ended are left out of later steps.
+    lane, step = by_lane.ngroup().to_numpy(), by_lane.cumcount().to_numpy()
+    order = np.argsort(step, kind="stable")
+    lane, extra, lack = lane[order], surplus[order], short[order]
+    # The most that each half-hour may move, whatever the charge.
+    most_stored = np.minimum(extra * into, most_in)
+    most_drawn = np.where((bought_at >= bound(bought_at, 0.75)).to_numpy()[order], np.minimum(most_out, lack / out_of), 0.0)
+    most_bought = np.where((bought_at <= bound(bought_at, 0.25)).to_numpy()[order], most_in, 0.0)
+    most_sold = np.where((sold_at >= bound(sold_at, 0.75)).to_numpy()[order], most_out, 0.0)
+    charges = np.full(lane.max() + 1, float(np.clip(terms["initial_soc_kwh"], empty, full)))
+    moves = np.zeros((5, len(rows)))
+    ends = np.cumsum(np.bincount(step))
+    for now in map(slice, [0, *ends[:-1]], ends):
+        charge = charges[lane[now]]
+        stored = np.minimum(most_stored[now], full - charge)
+        drawn = np.minimum(most_drawn[now], charge - empty)
+        charge += stored - drawn
+        bought = given = 0.0
+        if may_buy:
+            bought = np.where(extra[now] - stored / into <= 0, np.minimum(most_bought[now], full - charge), 0.0)
+            charge += bought
+        if may_sell:
+            given = np.where((bought == 0) & (lack[now] - drawn * out_of <= 0), np.minimum(most_sold[now], charge - empty), 0.0)
+            charge -= given
+        charges[lane[now]] = charge
+        for row, moved in zip(moves, (stored, drawn, bought, given, charge), strict=True):
+            row[now] = moved
+    solar, covered, grid, sold, level = moves[:, np.argsort(order)]
+    return rows[["site_id", *lanes, "settlement_start_utc"]].assign(
+        adjusted_import_kwh=(short - covered * out_of).clip(min=0) + grid / into,
+        adjusted_export_kwh=(surplus - solar / into).clip(min=0) + sold * out_of,
         state_of_charge_kwh=level, grid_charge_kwh=grid, battery_export_kwh=sold * out_of,
         throughput_kwh=solar + covered + grid + sold).round(6)
 
@@ -375,12 +399,12 @@ def battery_sites(valid_sites: DataFrame) -> DataFrame:
 
 
 def battery_dispatch(priced: DataFrame, batteries: DataFrame) -> DataFrame:
-    """Adjusted grid flows and state of charge per priced half-hour; one pandas group per site, scenario, period."""
+    """Adjusted grid flows and state of charge per priced half-hour; one pandas group per site."""
     rows = priced.filter("_priced").join(batteries, "site_id").select(
         "site_id", "scenario_name", "comparison_basis", "settlement_start_utc", "settlement_end_utc",
         "generation_kwh", "household_demand_kwh", "import_rate_p_per_kwh", "export_rate_p_per_kwh",
         *[c for c in batteries.columns if c != "site_id"])
-    return rows.groupBy("site_id", "scenario_name", "comparison_basis").applyInPandas(_dispatch_group, BATTERY_OUT)
+    return rows.groupBy("site_id").applyInPandas(_dispatch_site, BATTERY_OUT)
 
 
 def battery_summary(priced: DataFrame, dispatch: DataFrame, batteries: DataFrame, standing: DataFrame) -> DataFrame:

@@ -107,12 +107,14 @@ class LiveJob:
         return pb.payback_summary(self.payback.flows, self.payback.valid_sites)
 
     def snapshot(self, now: str, delay_minutes: int = DEFAULT_DELAY_MINUTES, observations: DataFrame | None = None,
-                 lifetime: DataFrame | None = None, payback: DataFrame | None = None):
+                 named: DataFrame | None = None):
+        """Delayed snapshots and failures at ``now``, of all sites or only of the ``named`` ones."""
         as_of = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
+        only = lambda rows: rows if named is None else rows.join(named, "site_id", "left_semi")
         return lv.delayed_snapshot(
-            self.stored if observations is None else observations, self.rates_at(as_of),
-            self.lifetime if lifetime is None else lifetime, self.payback_summary if payback is None else payback,
-            self.tables.sites, now, delay_minutes)
+            self.stored if observations is None else observations,
+            lv.current_and_next_rates(only(self.agreements), self.rates, as_of), only(self.lifetime), only(self.payback_summary),
+            only(self.tables.sites), now, delay_minutes)
 
     def monthly_summary(self, reporting_month: str, today: str) -> DataFrame:
         financial = self.payback.financial
