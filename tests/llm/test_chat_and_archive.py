@@ -78,3 +78,16 @@ def test_copies_of_records_and_records_without_an_id(spark):
     assert sorted(((r.record_id, r.response_id, r.outcome, r.content) for r in found), key=str) == sorted(
         [(2, 1, "resolved", "a"), (None, None, "resolved", "b"), (2, None, "resolved", "b")], key=str)
     assert web_archive.resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_no_plan_grows_with_the_depth_of_a_tree(spark, monkeypatch):
+    joins, store = [], chat.store_stage
+
+    def counted(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return store(df)
+
+    monkeypatch.setattr(chat, "store_stage", counted)
+    chain = spark.range(40).selectExpr("7L as tree_id", "id as message_id", "nullif(id - 1, -1) as parent_id", "0D as score")
+    assert [r.position for r in chat.branches(chain).orderBy("position").collect()] == list(range(1, 41))
+    assert max(joins) <= 2
