@@ -96,3 +96,23 @@ def test_streamed_snapshots_equal_the_batch_form(spark, data_root, monkeypatch):
     expected = sorted(map(str, job.snapshot(job.last_telemetry)[0].collect()))
     streamed = ts.live_snapshot_stream_job(spark, folder, tempfile.mkdtemp(prefix="gridledger-snapshots-"))
     assert sorted(map(str, streamed.collect())) == expected and expected
+
+
+def test_a_filter_does_not_parse_payloads_again(spark, landed):
+    folder, land = landed
+    land("a", [_payload(1, 1, 5, 5)])
+    payloads, sites = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("telemetry_payloads", "sites"))
+    valid = tm.normalize_telemetry(payloads, sites).filter("status = 'valid'")
+    assert [r.arrival_id for r in valid.collect()] == [1]
+    assert valid._jdf.queryExecution().optimizedPlan().toString().startswith("Filter (status")
+
+
+def test_a_backlog_is_written_as_few_files(spark, landed):
+    folder, land = landed
+    days = range(20)
+    land("a", [_payload(100 * day + site, site, 1440 * day, 1440 * day) for day in days for site in (1, 2)])
+    stored = spark.read.parquet(f"{folder}/telemetry_payloads.parquet").withColumn("observation_timestamp", F.col("received_at"))
+    out = f"{folder}/by_date"
+    ts.by_date(stored.repartition(8)).write.partitionBy("observation_date").parquet(out)
+    assert spark.read.parquet(out).count() == 40
+    assert max(len([f for f in os.listdir(f"{out}/{d}") if f.endswith(".parquet")]) for d in os.listdir(out) if "=" in d) <= ts.WRITERS_PER_DATE
