@@ -27,3 +27,10 @@ def test_differences_need_one_shuffle_of_the_readings(spark):
                                      + ", ".join(f"{m} double" for m in MEASURES))
     plan = intervals.counter_intervals(intervals.dedupe_readings(readings.repartition(3)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_merging_files_needs_no_shuffle_of_its_own(spark):
+    readings = spark.createDataFrame([], "site_id long, source_filename string, source_file_hash string, row_number int, timestamp timestamp_ntz, "
+                                     + ", ".join(f"{m} double" for m in MEASURES))
+    merged = intervals.consolidate_intervals(intervals.counter_intervals(intervals.dedupe_readings(readings.repartition(3))))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
