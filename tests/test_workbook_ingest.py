@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from gridledger.functions.numbers import reading_time
+from gridledger.operators.intervals import dedupe_readings
+from gridledger.operators.workbooks import parse_workbooks
 from gridledger.plans import ingest
+from gridledger.sources.tables import Tables
 from tests.conftest import FILE_SCHEMA, ROW_SCHEMA, SITE_SCHEMA, site_row, workbook, write_tables
 
 # Made-up readings of two short days: three intervals on the first, one on the second.
@@ -111,3 +115,35 @@ def test_rerun_gives_same_tables(spark, table_folder, tmp_path):
     assert before == after
     summary = spark.read.parquet(str(tmp_path / "out" / "ingestion_summary")).collect()
     assert summary[0]["canonical_intervals"] == 4
+
+
+def test_times_in_and_out_of_the_three_formats(spark):
+    times = {
+        "2025-03-08 07:05:09": "2025-03-08 07:05:09", " 2025/03/08 07:05:09 ": "2025-03-08 07:05:09",
+        "2025-03-08 07:05": "2025-03-08 07:05:00", "2025-03-08 07:05:09.250000": "2025-03-08 07:05:09.25",
+        "2025/03/08 07:05": None, "2025-03/08 07:05:09": None, "2025-3-08 07:05:09": None, "2025-03-08T07:05:09": None,
+        "2025-03-08 07:05:0Z": None, "2025-03-08 07:05:09\n": None, "2025-02-30 07:05:09": None, "n/a": None, "": None,
+    }
+    found = spark.createDataFrame([(t,) for t in times], "text string").select("text", reading_time(F.col("text")).cast("string"))
+    assert dict(map(tuple, found.collect())) == times
+
+
+def test_each_time_is_parsed_once(spark, table_folder):
+    # Dropping readings without a time must not parse the text of every row once more.
+    folder = _folder(table_folder, [workbook(1, "a.xlsx", TWO_DAYS)], [site_row(1)])
+    tables = Tables(spark, folder)
+    readings = parse_workbooks(tables.report_files, tables.report_rows)[0]
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    parsing = lambda df: sum("yyyy/MM/dd" in line for line in plan(df).splitlines())
+    assert parsing(dedupe_readings(readings)) == parsing(readings)
+
+
+def test_position_needs_the_first_five_times_to_parse(spark, table_folder):
+    # Made-up sheets without header names: an unreadable time among the first five filled ones rejects a file, a later one doesn't.
+    at = lambda minute: (f"2025-03-08 00:{minute:02d}:00", 1, 1, 1, 1, 1)
+    bad, empty = ("not a time", 1, 1, 1, 1, 1), ("", 1, 1, 1, 1, 1)
+    early = [empty, at(5), at(10), at(15), at(20), bad]
+    late = [empty, at(5), at(10), at(15), at(20), at(25), bad]
+    files = [workbook(1, name, rows, header=[""] * 7) for name, rows in (("early.xlsx", early), ("late.xlsx", late), ("none.xlsx", [empty]))]
+    found = ingest.workbook_readings(spark, _folder(table_folder, files, [site_row(1)])).groupBy("source_filename").count().collect()
+    assert [tuple(r) for r in found] == [("site-1/late.xlsx", 7)]
