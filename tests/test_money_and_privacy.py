@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from gridledger.functions.text import plant_name
-from gridledger.operators import live, payback, privacy, scenarios
+from gridledger.operators import finance, live, payback, privacy, scenarios
 from tests.conftest import SITE_SCHEMA, site_row
 
 
@@ -84,3 +84,18 @@ def test_plant_names(spark):
     titles = ["Barn Roof Plant Reports 2025-03-08", "plant report", "2024-01-01 Barn", None, "  "]
     frame = spark.createDataFrame([(t,) for t in titles], "title string")
     assert [r[0] for r in frame.select(plant_name(F.col("title"))).collect()] == ["Barn Roof", "plant report", "2024-01-01 Barn", None, None]
+
+
+def test_half_hour_energy_is_summed_without_collecting_flags(spark):
+    at = dt.datetime(2025, 5, 1, 9, 0)
+    rows = [(1, "Europe/London", None, at + dt.timedelta(minutes=m), pv, out, flags) for m, pv, out, flags in (
+        (0, 1.0, 0.25, ["b"]), (25, 2.0, None, ["a", "b"]), (30, 4.0, 5.0, []))]
+    screened = spark.createDataFrame(rows, "site_id long, timezone string, _shift long, interval_start timestamp_ntz, pv_yield_kwh double, "
+                                           "exported_energy_kwh double, quality_flags array<string>")
+    half_hours = finance.settlement_half_hours(screened)
+    found = half_hours.orderBy("settlement_start_utc").collect()
+    assert [(r.settlement_start_utc.hour, r.generation_kwh, r.export_kwh, r.self_consumed_kwh, r.interval_count, r.quality_flags) for r in found] == [
+        (8, 3.0, 0.25, 0.75, 2, ["a", "b"]), (8, 4.0, 5.0, 0.0, 1, [])]
+    energy = half_hours.select("site_id", "settlement_start_utc", "settlement_start_local", "generation_kwh", "self_consumed_kwh")
+    plan = energy._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
